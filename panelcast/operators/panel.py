@@ -180,7 +180,7 @@ def complete_dates(p: DataFrame, keys) -> DataFrame:
     n_series = p.select(F.count_distinct(*keys) if keys else F.lit(1)).scalar()
     counted = p.where(F.col("y").isNotNull()).groupBy("ds").agg(F.count("*").alias("_n"))
     kept = counted.where(F.col("_n") == n_series).select("ds")
-    return p.join(kept, "ds", "left_semi")
+    return p.join(kept, "ds", "left_semi").select(*p.columns)
 
 
 def complete_series(p: DataFrame, keys) -> DataFrame:
@@ -189,7 +189,7 @@ def complete_series(p: DataFrame, keys) -> DataFrame:
     n_dates = p.select(F.count_distinct("ds")).scalar()
     counted = p.where(F.col("y").isNotNull()).groupBy(*keys).agg(F.count_distinct("ds").alias("_n"))
     kept = counted.where(F.col("_n") == n_dates).select(*keys)
-    return p.join(kept, keys, "left_semi")
+    return p.join(kept, keys, "left_semi").select(*p.columns)
 
 
 # ------------------------------------------------------------- reshaping
