@@ -42,6 +42,28 @@ def backtest_frame(actuals: DataFrame, forecast: DataFrame, keys) -> DataFrame:
     return out.withColumn("error", F.col("actual") - F.col("forecast"))
 
 
+def backtest(actual_panel: DataFrame, forecast: DataFrame, keys, start, end,
+             value: str = "y", predicted: str = "yhat") -> DataFrame:
+    """Forecasts set beside actuals: one row per series and day that is in
+    ``[start, end)`` of the actual panel or is a forecast date.
+
+    ``actual`` is the panel's value on that day (null where it has none),
+    ``forecast`` the prediction (null off the forecast dates) and ``error =
+    actual - forecast`` where both exist. Both sides are keyed on
+    ``(keys, ds)`` and joined with one shuffle each.
+    """
+    from panelcast.operators.panel import filter_date_range
+
+    keys = _keys(keys)
+    a = filter_date_range(actual_panel, start, end).select(*keys, "ds", F.col(value).cast("double").alias("actual"))
+    f = forecast.select(*keys, "ds", F.col(predicted).alias("forecast"))
+    f = f.join(actual_panel.select(*keys, "ds", F.col(value).cast("double").alias("_fa")), [*keys, "ds"], "left")
+    out = a.join(f, [*keys, "ds"], "full_outer")
+    actual = F.coalesce(F.col("actual"), F.col("_fa"))
+    return out.select(*keys, "ds", actual.alias("actual"), "forecast",
+                      (actual - F.col("forecast")).alias("error"))
+
+
 def slope_difference(backtest: DataFrame, keys, points: int = 14) -> DataFrame:
     """Tail slope of the actuals minus tail slope of the forecasts, each over
     its own last ``points`` non-null values, with a two-decimal caption."""
