@@ -54,7 +54,7 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
         log = spark.read.text(f"{path.rstrip('/')}/{COMMITS}")
     except Exception:  # the log does not exist yet
         return None
-    return log.select(F.max("value")).scalar()
+    return log.select(F.max("value")).first()[0]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
