@@ -70,6 +70,22 @@ def merge_reports(base: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_version(both, REPORT_KEY, ["loaded_at", "report_id"])
 
 
+def merge_into_table(table_path: str, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the stored current-report table at ``table_path``
+    and commit the result as the table's new version.
+
+    The merge keeps the latest version per report key, so applying the same
+    batch again commits an identical table: the job is idempotent and can be
+    rerun after a failure without double-applying anything.
+    """
+    from panelcast.sources import store
+
+    spark = batch.sparkSession
+    merged = merge_reports(store.read_table(spark, table_path), batch)
+    store.write_table(merged, table_path, sort_keys=REPORT_KEY)
+    return store.read_table(spark, table_path)
+
+
 def report_validation(current: DataFrame) -> DataFrame:
     """Current reports that break a basic rule, with the list of broken rules.
 
