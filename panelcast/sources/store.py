@@ -7,8 +7,11 @@ replaces an earlier run without deleting anything, and a job that dies before
 its commit leaves the previous version in force. Readers resolve the latest
 committed version through the log.
 
-Tables that are looked up by key are written range-partitioned and sorted on
-that key, so Parquet min/max statistics let a lookup skip row groups and files.
+Tables that are looked up by key are written hash-partitioned and sorted on
+that key: all rows of a key land in one file, sorted, so Parquet min/max
+statistics let a lookup skip row groups. Hash rather than range partitioning
+is deliberate: range partitioning samples its input first, which would run an
+expensive upstream (a model fit) twice.
 """
 
 from __future__ import annotations
@@ -31,16 +34,16 @@ def write_table(df: DataFrame, path: str, sort_keys: list[str] | None = None,
                 partitions: int | None = None) -> str:
     """Write ``df`` as a new version of the table at ``path`` and commit it.
 
-    With ``sort_keys`` the rows are range-partitioned and sorted on those keys
-    (one shuffle) so that reads by key prune files and row groups. Returns the
-    version name.
+    With ``sort_keys`` the rows are hash-partitioned and sorted on those keys
+    (one shuffle) so that reads by key prune row groups. Returns the version
+    name.
     """
     spark = df.sparkSession
     version = _new_version()
     out = df
     if sort_keys:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+        out = out.repartition(n, *sort_keys[:1]).sortWithinPartitions(*sort_keys)
     out.write.parquet(f"{path.rstrip('/')}/{version}")
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").text(
         f"{path.rstrip('/')}/{COMMITS}"
