@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from panelcast.operators.features import tail_slope
 from panelcast.operators.panel import _keys
@@ -138,6 +140,11 @@ def _durbin_levinson(r):
     return out + [None] * (len(r) - len(out))
 
 
+@pandas_udf(T.ArrayType(T.DoubleType()))
+def _durbin_levinson_batch(col: pd.Series) -> pd.Series:
+    return col.map(lambda a: _durbin_levinson([None if x is None or pd.isna(x) else float(x) for x in a]))
+
+
 def pacf(acf_rows: DataFrame, keys) -> DataFrame:
     """Partial autocorrelation per series and lag, from :func:`acf`'s rows.
 
@@ -145,16 +152,9 @@ def pacf(acf_rows: DataFrame, keys) -> DataFrame:
     ordered array and run through the Durbin-Levinson recursion in a
     vectorised pandas UDF; the result is exploded back into rows.
     """
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf(T.ArrayType(T.DoubleType()))
-    def dl(col: pd.Series) -> pd.Series:
-        return col.map(lambda a: _durbin_levinson([None if x is None or pd.isna(x) else float(x) for x in a]))
-
     keys = _keys(keys)
     grouped = acf_rows.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("lag", "acf"))), lambda s: s["acf"]).alias("_r")
     )
-    out = grouped.select(*keys, F.posexplode(dl("_r")).alias("_i", "pacf"))
+    out = grouped.select(*keys, F.posexplode(_durbin_levinson_batch("_r")).alias("_i", "pacf"))
     return out.select(*keys, (F.col("_i") + 1).cast("int").alias("lag"), "pacf")
