@@ -269,3 +269,15 @@ def province_minmax_inverse(scaled: DataFrame, scalers: DataFrame) -> DataFrame:
     """Scaled forecasts ``(state, step, z)`` mapped back to counts, unclipped."""
     out = features.minmax_inverse(scaled, scalers, STATE, "z", "value")
     return out.select("state", F.col("step").cast("int"), "z", "value")
+
+
+def province_panel_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The zero-filled panel as a date by province matrix for export: one row
+    per panel date, one column per province of the province list (all null
+    for a province without valid values).
+
+    The province names are passed to the pivot, so Spark does not run a job
+    to discover them; the list is the small province dimension table.
+    """
+    names = [r[0] for r in read_table(spark, root, "provinces").select("province_name").orderBy("province_name").collect()]
+    return panel.pivot_wide(province_panel_filled(spark, root), "state", names)
