@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.panel import _keys
+from panelcast.operators.panel import _keys, map_series
 
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -132,16 +132,12 @@ def additive_forecast(p: DataFrame, keys, horizon: int = 30, interval: float = I
     """Per series: ``(keys, ds, yhat, yhat_lower, yhat_upper, is_future)``
     over its history dates and ``horizon`` days after its last date.
 
-    Each series is one group of a grouped pandas function (one row per day,
-    bounded by the time span); the rows are hash-partitioned on the keys with
-    an explicit count first so the fits spread over tasks.
+    Each series is gathered into one row (bounded by the time span) and the
+    rows are spread over tasks (:func:`panelcast.operators.panel.map_series`).
     """
     keys = _keys(keys)
-    spark = p.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in p.select(*keys).schema.fields)
     schema = key_schema + ", ds date, yhat double, yhat_lower double, yhat_upper double, is_future boolean"
-    rows = p.select(*keys, "ds", F.col("y").cast("double").alias("y")).where(F.col("y").isNotNull())
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         model = AdditiveFit(pdf["ds"], pdf["y"].to_numpy(float), interval)
@@ -153,4 +149,4 @@ def additive_forecast(p: DataFrame, keys, horizon: int = 30, interval: float = I
             out.insert(0, k, pdf[k].iloc[0])
         return out[[*keys, "ds", "yhat", "yhat_lower", "yhat_upper", "is_future"]]
 
-    return rows.repartition(n, *keys).groupBy(*keys).applyInPandas(fit, schema)
+    return map_series(p, keys, fit, schema, partitions)

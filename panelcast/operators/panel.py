@@ -91,14 +91,19 @@ def panel_mean(df: DataFrame, keys, date: str, value: str, agg: str = "mean") ->
     )
 
 
-def distinct_keys(df: DataFrame, keys, order_by: str = "ds") -> DataFrame:
+def distinct_keys(df: DataFrame, keys, order_by: str = "ds", limit: int | None = None) -> DataFrame:
     """The series in order of first appearance: ``first_ds`` and ``rank``
     (ties broken by key in binary order).
 
-    The rank is a global ordering over the (small) key table, one row per series.
+    With ``limit`` only the first ``limit`` series are ranked: a distributed
+    top-n (each task keeps its best ``limit`` keys) feeds the final ranking,
+    so no task ever holds more than ``limit`` keys per partition. Without it,
+    every key is ranked by one global window over the key table.
     """
     keys = _keys(keys)
     firsts = df.groupBy(*keys).agg(F.min(order_by).alias("first_ds"))
+    if limit is not None:
+        firsts = firsts.orderBy("first_ds", *keys).limit(limit)
     w = Window.orderBy("first_ds", *keys)
     return firsts.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -107,7 +112,7 @@ def first_series(p: DataFrame, keys, n: int = 1) -> DataFrame:
     """Rows of the first ``n`` series in order of first appearance, with
     ``first_ds`` and ``rank``."""
     keys = _keys(keys)
-    ranked = distinct_keys(p, keys).where(F.col("rank") <= n)
+    ranked = distinct_keys(p, keys, limit=n)
     return p.join(ranked, keys, "inner")
 
 
@@ -235,3 +240,51 @@ def sum_wide_by_key(wide: DataFrame, key: str, date_cols: Sequence[str] | None =
     long = unpivot_dates(wide.select(key, *(date_cols or day_columns(wide))), [key], fmt, "cases",
                          date_cols, keep_nulls=True)
     return long.groupBy(key, "ds").agg(F.coalesce(F.sum("cases"), F.lit(0)).cast("bigint").alias("cases"))
+
+
+def spread_series(df: DataFrame, keys, partitions: int | None = None) -> DataFrame:
+    """Hash-partition the rows of each series into one of ``partitions``
+    tasks, for CPU-heavy per-series work that follows (a Python fit).
+
+    The partitioning is on a hash of the keys rather than on the keys
+    themselves: an input already partitioned on the keys (an aggregate's
+    output) would otherwise let the optimizer drop the repartition, and
+    adaptive execution would then merge that small shuffle into a single task
+    and run every fit serially. An explicit partition count is not merged.
+    """
+    keys = _keys(keys)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.xxhash64(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    return df.repartition(n, bucket)
+
+
+def map_series(p: DataFrame, keys, fit, schema: str, partitions: int | None = None, value: str = "y") -> DataFrame:
+    """Run ``fit`` on every series of a panel, spread over tasks.
+
+    Each series (its non-null values, in date order) is first gathered into
+    one row by a grouped aggregate: a daily series is bounded by the time
+    span, whatever the data volume. The rows are spread by
+    :func:`spread_series` and ``mapInPandas`` calls ``fit`` with one small
+    pandas DataFrame ``(keys..., ds, y)`` per series; ``fit`` returns the
+    output rows of that series as a pandas DataFrame matching ``schema``.
+    """
+    import pandas as pd
+
+    keys = _keys(keys)
+    packed = p.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("ds", F.col(value).cast("double").alias("v")))).alias("_s"))
+    packed = packed.select(*keys, F.col("_s.ds").alias("_ds"), F.col("_s.v").alias("_y"))
+
+    def run(batches):
+        for pdf in batches:
+            outs = []
+            for row in pdf.itertuples(index=False):
+                values = dict(zip(pdf.columns, row))
+                one = pd.DataFrame({"ds": list(values["_ds"]), "y": list(values["_y"])})
+                for k in keys:
+                    one.insert(len(one.columns) - 2, k, values[k])
+                outs.append(fit(one))
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+
+    return spread_series(packed, keys, partitions).mapInPandas(run, schema)
