@@ -35,11 +35,21 @@ def _scaled(x: Column, lo: Column, hi: Column) -> Column:
 
 
 def legendre(t: Column, degree: int) -> list[Column]:
-    """``[P0(t), ..., P_degree(t)]`` by the three-term recurrence."""
-    basis = [F.lit(1.0), t.cast("double")]
-    for k in range(1, degree):
-        basis.append(((2 * k + 1) * t * basis[k] - k * basis[k - 1]) / (k + 1))
-    return basis[: degree + 1]
+    """``[P0(t), ..., P_degree(t)]``, each written out as a sum of powers of
+    ``t`` with its fixed coefficients, so the expression of ``P_k`` grows
+    linearly with ``k`` (the three-term recurrence would repeat ``P_(k-1)``
+    and ``P_(k-2)`` inside every later polynomial)."""
+    t = t.cast("double")
+    powers = [F.lit(1.0), t] + [F.pow(t, j) for j in range(2, degree + 1)]
+    basis = []
+    for k in range(degree + 1):
+        coefs = np.polynomial.legendre.leg2poly(np.eye(degree + 1)[k])
+        terms = [F.lit(float(c)) * powers[j] for j, c in enumerate(coefs) if c != 0]
+        total = terms[0]
+        for term in terms[1:]:
+            total = total + term
+        basis.append(total)
+    return basis
 
 
 @pandas_udf(T.ArrayType(T.DoubleType()))
@@ -66,7 +76,9 @@ def poly_fit(p: DataFrame, keys, degree: int, x: str = "x", y: str = "y") -> Dat
     ``degree + 1`` distinct ``x``, ``singular`` when the system cannot be
     solved, else ``ok``.
 
-    Rows with a null ``y`` are left out of the fit.
+    Rows with a null ``y`` are left out of the fit. ``p`` is a panel (unique
+    on keys and ``ds``), so the number of rows is the number of distinct
+    ``x``.
     """
     keys = _keys(keys)
     w = Window.partitionBy(*keys)
@@ -79,11 +91,11 @@ def poly_fit(p: DataFrame, keys, degree: int, x: str = "x", y: str = "y") -> Dat
     sums = [F.sum(F.col(f"_L{i}") * F.col(f"_L{j}")).alias(f"_g{i}_{j}") for i in range(k) for j in range(i, k)]
     moments = [F.sum(F.col(f"_L{i}") * F.col("_y")).alias(f"_b{i}") for i in range(k)]
     agg = obs.groupBy(*keys).agg(
-        F.count("*").alias("n_obs"), F.count_distinct("_x").alias("_nx"),
+        F.count("*").alias("n_obs"),
         F.min("_lo").alias("x_lo"), F.max("_hi").alias("x_hi"), *sums, *moments)
     gram = F.array(*[F.col(f"_g{i}_{j}") for i in range(k) for j in range(i, k)])
     mom = F.array(*[F.col(f"_b{i}") for i in range(k)])
-    enough = F.col("_nx") >= k
+    enough = F.col("n_obs") >= k
     solved = agg.select(*keys, "n_obs", "x_lo", "x_hi", enough.alias("_enough"),
                         F.when(enough, _solve(gram, mom)).alias("coef"))
     status = (F.when(~F.col("_enough"), F.lit("too_short"))

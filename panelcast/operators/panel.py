@@ -220,7 +220,9 @@ def unpivot_dates(wide: DataFrame, id_cols: Sequence[str], fmt: str = "'d'yyyy_M
     """Turn one column per day into rows ``(id_cols..., ds, value)``.
 
     The header text is parsed with ``fmt``. ``unpivot`` is a narrow
-    transformation (no shuffle); ``DataFrame.transpose`` would collect.
+    transformation (no shuffle); ``DataFrame.transpose`` would collect. The
+    wide frame is unpivoted directly: every extra step on a frame with
+    thousands of columns costs a full analysis of its plan.
     """
     date_cols = list(date_cols) if date_cols is not None else day_columns(wide)
     long = wide.unpivot(list(id_cols), date_cols, "_col", value_name)
@@ -230,16 +232,17 @@ def unpivot_dates(wide: DataFrame, id_cols: Sequence[str], fmt: str = "'d'yyyy_M
 
 
 def sum_wide_by_key(wide: DataFrame, key: str, date_cols: Sequence[str] | None = None,
-                    fmt: str = "'d'yyyy_MM_dd") -> DataFrame:
+                    fmt: str = "'d'yyyy_MM_dd", alias: str | None = None) -> DataFrame:
     """Roll rows up to their parent key in every day column, in long form:
     ``(key, ds, cases)``; nulls are ignored and an all-null cell sums to 0.
 
     The wide rows are unpivoted first, so the aggregate has one measure
     whatever the number of day columns, and partial aggregation applies.
+    ``alias`` renames the key in the output.
     """
-    long = unpivot_dates(wide.select(key, *(date_cols or day_columns(wide))), [key], fmt, "cases",
-                         date_cols, keep_nulls=True)
-    return long.groupBy(key, "ds").agg(F.coalesce(F.sum("cases"), F.lit(0)).cast("bigint").alias("cases"))
+    long = unpivot_dates(wide, [key], fmt, "cases", date_cols, keep_nulls=True)
+    out = long.groupBy(key, "ds").agg(F.coalesce(F.sum("cases"), F.lit(0)).cast("bigint").alias("cases"))
+    return out.withColumnRenamed(key, alias) if alias else out
 
 
 def spread_series(df: DataFrame, keys, partitions: int | None = None) -> DataFrame:

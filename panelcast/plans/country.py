@@ -19,23 +19,26 @@ LARGE_COUNTRIES = ["Valdoria", "Cressland", "Ostrevia", "Marandu"]
 def country_wide_to_long(spark: SparkSession, root: str) -> DataFrame:
     """One row per file row and non-null day cell; lat and lon are dropped."""
     wide = read_table(spark, root, "country_wide")
-    long = panel.unpivot_dates(wide.withColumnRenamed("country_region", "country"),
-                               ["province_state", "country"], value_name="cases")
-    return long.select("province_state", "country", "ds", F.col("cases").cast("bigint"))
+    long = panel.unpivot_dates(wide, ["province_state", "country_region"], value_name="cases")
+    return long.select("province_state", F.col("country_region").alias("country"), "ds",
+                       F.col("cases").cast("bigint"))
 
 
 def country_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per country and day, the sum over all its rows (0 when all are null)."""
-    wide = read_table(spark, root, "country_wide").withColumnRenamed("country_region", "country")
-    return panel.sum_wide_by_key(wide, "country")
+    return panel.sum_wide_by_key(read_table(spark, root, "country_wide"), "country_region", alias="country")
 
 
 def country_wide_rollup(spark: SparkSession, root: str, countries=None) -> DataFrame:
-    """Per-country daily totals of the wide file, for the four large countries."""
+    """Per-country daily totals of the wide file, for the four large countries.
+
+    The country filter is applied to the long rows; Catalyst pushes it below
+    the unpivot to the scan, so the other countries' rows are never
+    unpivoted. Sub-region, latitude and longitude columns are not read.
+    """
     countries = list(countries or LARGE_COUNTRIES)
-    wide = read_table(spark, root, "country_wide").withColumnRenamed("country_region", "country")
-    wide = panel.drop_columns(wide, ["province_state", "lat", "lon"])
-    return panel.sum_wide_by_key(panel.select_series(wide, "country", countries), "country")
+    totals = panel.sum_wide_by_key(read_table(spark, root, "country_wide"), "country_region", alias="country")
+    return panel.select_series(totals, "country", countries)
 
 
 COUNTRY_WIDE_TO_LONG_SQL = r"""
