@@ -133,17 +133,20 @@ def series_diagnostics(current: DataFrame, keys, value: str = "cases", date: str
                        min_rows: int = 31) -> DataFrame:
     """One status row per series: rows, null values, calendar gaps between
     consecutive non-null dates, and the first status that applies of
-    ``empty``, ``too_short``, ``irregular``, ``has_nulls`` and ``ok``."""
+    ``empty``, ``too_short``, ``irregular``, ``has_nulls`` and ``ok``.
+
+    One window pass finds, for each non-null row, the previous non-null date
+    (nulls in between are skipped); one aggregate on the same partitioning
+    counts everything, so the input is shuffled once.
+    """
     keys = _keys(keys)
-    nn = current.where(F.col(value).isNotNull()).select(*keys, F.col(date).alias("ds"))
-    w = Window.partitionBy(*keys).orderBy("ds")
-    gaps = nn.withColumn("_gap", F.datediff("ds", F.lag("ds").over(w)) > 1).groupBy(*keys).agg(
-        F.count(F.when(F.col("_gap"), True)).alias("gaps"), F.count("*").alias("_nn")
-    )
-    counts = current.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"), F.count(F.when(F.col(value).isNull(), True)).alias("n_null")
-    )
-    out = counts.join(gaps, keys, "left").fillna(0, subset=["gaps", "_nn"])
+    w = Window.partitionBy(*keys).orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    has = F.col(value).isNotNull()
+    prev = F.last(F.when(has, F.col(date)), ignorenulls=True).over(w)
+    rows = current.select(*keys, has.alias("_has"), (has & (F.datediff(F.col(date), prev) > 1)).alias("_gap"))
+    out = rows.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), F.count(F.when(~F.col("_has"), True)).alias("n_null"),
+        F.count(F.when(F.col("_gap"), True)).alias("gaps"), F.count(F.when(F.col("_has"), True)).alias("_nn"))
     status = (
         F.when(F.col("_nn") == 0, "empty")
         .when(F.col("_nn") < min_rows, "too_short")

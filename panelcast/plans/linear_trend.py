@@ -120,7 +120,10 @@ def county_backtest_linear_at_scale(spark: SparkSession, root: str) -> DataFrame
     s = county_series(spark, root)
     sliced = features.row_index(panel.filter_date_range(s, TRAIN_START, TRAIN_END), COUNTY)
     fc = linear.linear_forecast(linear.linear_fit(sliced, COUNTY), COUNTY, 15)
-    out = fc.join(s.select(*COUNTY, "ds", F.col("y").alias("actual")), [*COUNTY, "ds"], "left")
+    # Forecast dates fall within 15 days after the training range; reading
+    # only those days lets the date filter reach the scan.
+    shown = panel.filter_date_range(s, TRAIN_START, F.date_add(F.lit(TRAIN_END).cast("date"), 15))
+    out = fc.join(shown.select(*COUNTY, "ds", F.col("y").alias("actual")), [*COUNTY, "ds"], "left")
     return out.select(*COUNTY, "step", "ds", "actual", F.col("yhat").alias("forecast"),
                       (F.col("actual") - F.col("yhat")).alias("error"))
 
