@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models import additive
 from panelcast.operators import reports
-from panelcast.plans.inputs import STATE, current_reports, province_panel_filled
+from panelcast.plans.inputs import COUNTY, STATE, county_series, current_reports, province_panel_filled
 
 HORIZON = 30
 
@@ -30,3 +30,10 @@ def national_additive_forecast(spark: SparkSession, root: str) -> DataFrame:
     """National totals: fitted history and 30 future days with 80% intervals."""
     out = additive.additive_forecast(national_series(spark, root), ["series"], HORIZON, partitions=1)
     return out.select("ds", "yhat", "yhat_lower", "yhat_upper", "is_future")
+
+
+def county_additive_forecast_at_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Every county series: fitted history and 30 future days with 80%
+    intervals from the additive trend-and-seasonality model."""
+    out = additive.additive_forecast(county_series(spark, root), COUNTY, HORIZON)
+    return out.select(*COUNTY, "ds", "yhat", "yhat_lower", "yhat_upper", "is_future")

@@ -41,3 +41,13 @@ def test_province_and_national_jobs(spark, sf):
     assert len(hist) == len(y)
     resid = hist["yhat"].to_numpy() - y["y"].to_numpy()
     assert np.sqrt(np.mean(resid ** 2)) < 0.05 * np.abs(y["y"]).max()
+
+
+def test_county_jobs_cover_every_series(spark, sf):
+    from panelcast.plans.inputs import county_series
+
+    out = seasonal_jobs.county_additive_forecast_at_scale(spark, sf).toPandas()
+    s = county_series(spark, sf).toPandas()
+    assert len(out) == len(s) + 30 * s.groupby(["province", "county"]).ngroups
+    assert np.isfinite(out[["yhat", "yhat_lower", "yhat_upper"]].to_numpy()).all()
+    assert ((out["yhat_lower"] <= out["yhat"]) & (out["yhat"] <= out["yhat_upper"])).all()
