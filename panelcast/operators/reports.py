@@ -70,20 +70,50 @@ def merge_reports(base: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_version(both, REPORT_KEY, ["loaded_at", "report_id"])
 
 
-def merge_into_table(table_path: str, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the stored current-report table at ``table_path``
-    and commit the result as the table's new version.
+MONTH = "_month"
 
-    The merge keeps the latest version per report key, so applying the same
-    batch again commits an identical table: the job is idempotent and can be
-    rerun after a failure without double-applying anything.
-    """
+
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(MONTH, F.date_format("report_date", "yyyy-MM"))
+
+
+def create_report_table(table_path: str, reports: DataFrame) -> None:
+    """Store the current version of ``reports`` as a month-partitioned table."""
     from panelcast.sources import store
 
+    store.write_partitions(_with_month(current_reports(reports)), table_path, MONTH)
+
+
+def read_report_table(spark, table_path: str, months=None) -> DataFrame:
+    """The stored current-report table (optionally only some months)."""
+    from panelcast.sources import store
+    from panelcast.sources.tables import COUNTY_REPORT_SCHEMA
+
+    return store.read_partitions(spark, table_path, MONTH, COUNTY_REPORT_SCHEMA, months)
+
+
+def merge_into_table(table_path: str, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the stored current-report table at ``table_path``.
+
+    The table is partitioned by report month and every month has its own
+    version history: only the months the batch touches are read, merged
+    (latest version per report key) and written as new versions, so the cost
+    follows the batch, not the table. Applying the same batch again commits
+    identical months, so the merge is idempotent and a failed run can simply
+    be repeated. Returns the whole table after the merge.
+    """
     spark = batch.sparkSession
-    merged = merge_reports(store.read_table(spark, table_path), batch)
-    store.write_table(merged, table_path, sort_keys=REPORT_KEY)
-    return store.read_table(spark, table_path)
+    reduced = _with_month(current_reports(batch)).persist()
+    try:
+        months = [r[0] for r in reduced.select(MONTH).distinct().collect()]
+        base = _with_month(read_report_table(spark, table_path, months))
+        merged = latest_version(base.unionByName(reduced), REPORT_KEY, ["loaded_at", "report_id"])
+        from panelcast.sources import store
+
+        store.write_partitions(merged, table_path, MONTH)
+    finally:
+        reduced.unpersist()
+    return read_report_table(spark, table_path)
 
 
 def report_validation(current: DataFrame) -> DataFrame:

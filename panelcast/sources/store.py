@@ -66,3 +66,62 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no committed table at {path}")
     return spark.read.parquet(f"{path.rstrip('/')}/{version}")
+
+
+# ------------------------------------------------------------ partitioned tables
+#
+# A partitioned table keeps a separate version history per partition value:
+# each write creates a version folder holding the partitions it rewrote and
+# appends one commit line ``<partition>\t<version>`` per partition. A reader
+# takes, for every partition, the files of its latest committed version. An
+# update therefore rewrites only the partitions it touches.
+
+
+def _partition_values(df: DataFrame, folder: str, part_col: str) -> list[str]:
+    """Partition values written under ``folder`` (from the file listing)."""
+    prefix = f"{part_col}="
+    values = set()
+    for f in df.sparkSession.read.parquet(folder).inputFiles():
+        for piece in f.split("/"):
+            if piece.startswith(prefix):
+                values.add(piece[len(prefix):])
+    return sorted(values)
+
+
+def write_partitions(df: DataFrame, path: str, part_col: str) -> str:
+    """Write the partitions present in ``df`` as a new version of each and
+    commit them together; other partitions keep their current version."""
+    spark = df.sparkSession
+    version = _new_version()
+    folder = f"{path.rstrip('/')}/{version}"
+    # Each task writes its own file per partition value it holds; no task is
+    # made to hold a whole partition.
+    df.write.partitionBy(part_col).parquet(folder)
+    parts = _partition_values(df, folder, part_col)
+    if parts:
+        lines = [(f"{p}\t{version}",) for p in parts]
+        spark.createDataFrame(lines, "value string").coalesce(1).write.mode("append").text(
+            f"{path.rstrip('/')}/{COMMITS}")
+    return version
+
+
+def partition_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The latest committed version of every partition."""
+    try:
+        log = spark.read.text(f"{path.rstrip('/')}/{COMMITS}")
+    except Exception:  # nothing committed yet
+        return {}
+    parts = log.select(F.split("value", "\t").alias("f")).select(F.col("f")[0].alias("p"), F.col("f")[1].alias("v"))
+    return {r["p"]: r["v"] for r in parts.groupBy("p").agg(F.max("v").alias("v")).collect()}
+
+
+def read_partitions(spark: SparkSession, path: str, part_col: str, schema, parts=None) -> DataFrame:
+    """The latest version of every partition (or of ``parts`` only), without
+    the partition column. An empty table reads as no rows of ``schema``."""
+    versions = partition_versions(spark, path)
+    if parts is not None:
+        versions = {p: v for p, v in versions.items() if p in set(parts)}
+    folders = [f"{path.rstrip('/')}/{v}/{part_col}={p}" for p, v in sorted(versions.items())]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

@@ -1,21 +1,21 @@
 """Streaming ingestion of the county report feed.
 
 Both jobs read the feed with Structured Streaming (declared schema, file
-source) and write each micro-batch with ``foreachBatch`` into an append-only
-delta log partitioned by batch id. Nothing is ever overwritten:
-
-* The log rows of a batch are already reduced (latest version per report key
-  for the upsert; distinct report versions for the load counts), and the read
-  side applies the same reduction over all batches. Reductions like "latest
-  version per key" and "distinct versions" give the same answer when a batch
-  is applied twice, so a batch replayed after a stop (Spark re-runs the last
-  uncommitted batch from its checkpoint) changes nothing: no loss, no double
-  apply.
-* The result does not depend on how the feed is split into batches or in
-  which order files arrive, because the read-side reduction is over the union.
-* ``compact`` folds the log into a committed snapshot (a new table version);
-  later reads take the snapshot plus the batches after it, so the log a read
-  has to scan stays short.
+source) and apply each micro-batch with ``foreachBatch``. Nothing is ever
+overwritten:
+
+* The upsert merges each micro-batch into the month-partitioned current-report
+  table (:func:`panelcast.operators.reports.merge_into_table`): only the
+  report months the batch touches are rewritten, as new committed versions.
+* The load counts append each batch's distinct report versions to a log
+  partitioned by batch id; the read side takes the distinct versions over all
+  batches, and ``compact`` folds the log into a committed snapshot so later
+  reads scan only the snapshot and newer batches.
+* Both reductions ("latest version per key", "distinct versions") give the
+  same answer when a batch is applied twice, so a batch replayed after a stop
+  (Spark re-runs the last uncommitted batch from its checkpoint) changes
+  nothing: no loss, no double apply. Neither depends on how the feed is split
+  into batches or on the order in which files arrive.
 """
 
 from __future__ import annotations
@@ -79,22 +79,15 @@ def _compact(spark: SparkSession, table_path: str, reduced: DataFrame) -> None:
 
 def current_report_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-report table kept by :func:`upsert_current_reports`."""
-    return reports.current_reports(_log(spark, table_path, reports.REPORT_COLUMNS))
-
-
-def compact_current_reports(spark: SparkSession, table_path: str) -> None:
-    _compact(spark, table_path, current_report_table(spark, table_path))
+    return reports.read_report_table(spark, table_path)
 
 
 def upsert_current_reports(stream: DataFrame, table_path: str, checkpoint_path: str,
-                           available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
-    """Start the upsert stream: each micro-batch is reduced to its latest
-    version per report key and appended to the table's log; every
-    ``compact_every`` batches the log is folded into a new snapshot."""
+                           available_now: bool = True) -> StreamingQuery:
+    """Start the upsert stream: each micro-batch is merged into the
+    month-partitioned current-report table at ``table_path``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(reports.current_reports(batch), f"{table_path}/log", batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_current_reports(batch.sparkSession, table_path)
+        reports.merge_into_table(table_path, batch)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

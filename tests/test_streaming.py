@@ -36,18 +36,30 @@ def test_upsert_survives_restart_with_shuffled_files(spark, sf):
     table = tempfile.mkdtemp(prefix="table-") + "/t"
     ckpt = tempfile.mkdtemp(prefix="ckpt-") + "/c"
     stream = streams.read_report_stream(spark, feed, "*.parquet", max_files_per_trigger=2)
-    q = streams.upsert_current_reports(stream, table, ckpt, compact_every=2)
+    q = streams.upsert_current_reports(stream, table, ckpt)
     q.processAllAvailable() if not q.isActive else q.awaitTermination()
     # Restart from the same checkpoint: nothing new, nothing applied twice.
-    q2 = streams.upsert_current_reports(streams.read_report_stream(spark, feed, "*.parquet", 2), table, ckpt,
-                                        compact_every=2)
+    q2 = streams.upsert_current_reports(streams.read_report_stream(spark, feed, "*.parquet", 2), table, ckpt)
     q2.awaitTermination()
     got = streams.current_report_table(spark, table)
     want = reports.current_reports(raw)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     # Applying a batch twice (a replay) changes nothing.
-    log = spark.read.parquet(table + "/log")
-    first = log.where(F.col("_batch") == 0).drop("_batch")
-    first.withColumn("_batch", F.lit(99).cast("long")).write.mode("append").partitionBy("_batch").parquet(table + "/log")
+    replay = parts.where(F.col("_part") == 0).drop("_part")
+    reports.merge_into_table(table, replay)
     again = streams.current_report_table(spark, table)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_merge_rewrites_only_touched_months(spark, sf):
+    from panelcast.sources import store
+
+    raw = read_table(spark, sf, "county_reports")
+    table = tempfile.mkdtemp(prefix="table-") + "/t"
+    reports.create_report_table(table, raw.where(F.col("report_date") < F.lit("2022-01-01").cast("date")))
+    before = store.partition_versions(spark, table)
+    batch = raw.where(F.col("report_date") >= F.lit("2022-12-01").cast("date"))
+    reports.merge_into_table(table, batch)
+    after = store.partition_versions(spark, table)
+    assert {m: v for m, v in after.items() if m in before} == before
+    assert set(after) - set(before) == {"2022-12"}
