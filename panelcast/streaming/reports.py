@@ -7,10 +7,8 @@ overwritten:
 * The upsert merges each micro-batch into the month-partitioned current-report
   table (:func:`panelcast.operators.reports.merge_into_table`): only the
   report months the batch touches are rewritten, as new committed versions.
-* The load counts append each batch's distinct report versions to a log
-  partitioned by batch id; the read side takes the distinct versions over all
-  batches, and ``compact`` folds the log into a committed snapshot so later
-  reads scan only the snapshot and newer batches.
+* The load counts merge each batch's distinct report versions into a
+  month-partitioned version table the same way, and count over that table.
 * Both reductions ("latest version per key", "distinct versions") give the
   same answer when a batch is applied twice, so a batch replayed after a stop
   (Spark re-runs the last uncommitted batch from its checkpoint) changes
@@ -41,39 +39,6 @@ def read_report_stream(spark: SparkSession, source_dir: str, file_glob: str = "*
     return reader.parquet(source_dir)
 
 
-def _append_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
-    df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("_batch").parquet(log_path)
-
-
-def _log(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    """Snapshot rows plus the log batches the snapshot does not cover yet."""
-    log_path = f"{table_path}/log"
-    snap_path = f"{table_path}/snapshot"
-    parts = []
-    through = -1
-    if store.latest_version(spark, snap_path) is not None:
-        snap = store.read_table(spark, snap_path)
-        through = snap.select(F.max("_through")).first()[0]
-        through = -1 if through is None else through
-        parts.append(snap.select(*columns))
-    try:
-        log = spark.read.parquet(log_path)
-        parts.append(log.where(F.col("_batch") > through).select(*columns))
-    except Exception:  # no batch written yet
-        pass
-    if not parts:
-        return spark.createDataFrame([], COUNTY_REPORT_SCHEMA).select(*columns)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _compact(spark: SparkSession, table_path: str, reduced: DataFrame) -> None:
-    through = spark.read.parquet(f"{table_path}/log").select(F.max("_batch")).first()[0]
-    store.write_table(reduced.withColumn("_through", F.lit(through).cast("long")), f"{table_path}/snapshot")
-
-
 # ------------------------------------------------------------ current reports
 
 
@@ -96,16 +61,29 @@ def upsert_current_reports(stream: DataFrame, table_path: str, checkpoint_path:
 
 # ------------------------------------------------------------ load counts
 
+VERSION_SCHEMA = "province string, county string, report_date date, report_id bigint, loaded_at timestamp_ntz"
+
+
+def merge_report_versions(table_path: str, batch: DataFrame) -> None:
+    """Add the distinct report versions of ``batch`` to the month-partitioned
+    version table: only the months the batch touches are rewritten."""
+    spark = batch.sparkSession
+    month = F.date_format("report_date", "yyyy-MM").alias("_month")
+    reduced = batch.select(*VERSION_COLUMNS).distinct().select("*", month).persist()
+    try:
+        months = [r[0] for r in reduced.select("_month").distinct().collect()]
+        base = store.read_partitions(spark, table_path, "_month", VERSION_SCHEMA, months).select("*", month)
+        store.write_partitions(base.unionByName(reduced).distinct(), table_path, "_month")
+    finally:
+        reduced.unpersist()
+
 
 def record_report_versions(stream: DataFrame, table_path: str, checkpoint_path: str,
-                           available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Start the stream that records every distinct report version (exact
-    resends collapse) into the log behind :func:`daily_load_counts`."""
+    resends collapse) into the table behind :func:`daily_load_counts`."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(batch.select(*VERSION_COLUMNS).distinct(), f"{table_path}/log", batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            spark = batch.sparkSession
-            _compact(spark, table_path, _log(spark, table_path, VERSION_COLUMNS).distinct())
+        merge_report_versions(table_path, batch)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -135,4 +113,4 @@ def daily_load_counts(versions: DataFrame) -> DataFrame:
 
 
 def report_version_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return _log(spark, table_path, VERSION_COLUMNS)
+    return store.read_partitions(spark, table_path, "_month", VERSION_SCHEMA)

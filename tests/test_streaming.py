@@ -63,3 +63,27 @@ def test_merge_rewrites_only_touched_months(spark, sf):
     after = store.partition_versions(spark, table)
     assert {m: v for m, v in after.items() if m in before} == before
     assert set(after) - set(before) == {"2022-12"}
+
+
+def test_load_counts_survive_restart_and_replay(spark, sf):
+    from panelcast.plans import streaming_jobs
+    from tests.compare import duckdb_rows
+
+    raw = read_table(spark, sf, "county_reports")
+    feed = tempfile.mkdtemp(prefix="landing-")
+    raw.withColumn("_p", F.abs(F.xxhash64("report_id")) % 4).repartition(4, "_p").drop("_p") \
+        .write.parquet(os.path.join(feed, "all"))
+    table = tempfile.mkdtemp(prefix="table-") + "/v"
+    ckpt = tempfile.mkdtemp(prefix="ckpt-") + "/c"
+    for _ in range(2):  # the second start resumes from the checkpoint with nothing new
+        q = streams.record_report_versions(streams.read_report_stream(spark, os.path.join(feed, "all"), "*.parquet", 1),
+                                           table, ckpt)
+        q.awaitTermination()
+    streams.merge_report_versions(table, raw.limit(500))  # a replayed batch
+    got = streams.daily_load_counts(streams.report_version_table(spark, table)).toPandas()
+    want = duckdb_rows(sf, streaming_jobs.STREAM_DAILY_LOAD_COUNTS_SQL)
+    key = ["province", "load_day"]
+    got = got.sort_values(key).reset_index(drop=True)
+    want = want.sort_values(key).reset_index(drop=True)
+    assert len(got) == len(want)
+    assert (got[["received", "late", "corrections"]].to_numpy() == want[["received", "late", "corrections"]].to_numpy()).all()
