@@ -113,12 +113,14 @@ def poly_value(x: Column, x_lo: Column, x_hi: Column, coef: Column, degree: int)
     return total
 
 
-def poly_fitted(df: DataFrame, models: DataFrame, keys, degree: int, x: str = "x", out: str = "fit") -> DataFrame:
+def poly_fitted(df: DataFrame, models: DataFrame, keys, degree: int, x: str = "x", out: str = "fit",
+                how: str = "left") -> DataFrame:
     """``df`` with the model's value at each row's ``x``; NULL where the
-    series has no usable model."""
+    series has no usable model (``how="inner"`` keeps only series with a
+    model row)."""
     keys = _keys(keys)
     m = models.select(*keys, F.col("x_lo").alias("_xlo"), F.col("x_hi").alias("_xhi"),
                       F.col("coef").alias("_coef"))
-    joined = df.join(m, keys, "left")
+    joined = df.join(m, keys, how)
     value = poly_value(F.col(x), F.col("_xlo"), F.col("_xhi"), F.col("_coef"), degree)
     return joined.withColumn(out, value).drop("_xlo", "_xhi", "_coef")

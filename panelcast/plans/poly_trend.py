@@ -19,7 +19,7 @@ def county_poly9_trend(spark: SparkSession, root: str) -> DataFrame:
     since the first date of all series."""
     s = features.day_offset(county_series(spark, root))
     models = poly.poly_fit(s, COUNTY, 9).where(F.col("status") == "ok")
-    fitted = poly.poly_fitted(s.join(models.select(*COUNTY), COUNTY, "left_semi"), models, COUNTY, 9)
+    fitted = poly.poly_fitted(s, models, COUNTY, 9, how="inner")
     return fitted.select(*COUNTY, "ds", "y", "fit")
 
 
