@@ -259,6 +259,32 @@ def province_pacf(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.pacf(province_acf(spark, root), STATE)
 
 
+# Durbin-Levinson over each state's autocorrelations: phi_k holds the order-k
+# autoregression; its last coefficient is the partial autocorrelation at lag k.
+PROVINCE_PACF_SQL = "WITH RECURSIVE " + FILLED_CTE + r""",
+c AS (SELECT state, ds, y - avg(y) OVER (PARTITION BY state) AS c,
+             row_number() OVER (PARTITION BY state ORDER BY ds) AS t,
+             count(*) OVER (PARTITION BY state) AS n FROM z),
+d AS (SELECT state, sum(c * c) AS s0 FROM c GROUP BY state),
+l AS (SELECT a.state, CAST(b.t - a.t AS INTEGER) AS lag, sum(a.c * b.c) AS s
+      FROM c a JOIN c b ON a.state = b.state AND b.t - a.t BETWEEN 1 AND 40
+      GROUP BY a.state, b.t - a.t),
+acf AS (SELECT l.state, l.lag, CASE WHEN d.s0 > 0 THEN l.s / d.s0 END AS acf FROM l JOIN d USING (state)),
+r AS (SELECT state, list(acf ORDER BY lag) AS r FROM acf GROUP BY state),
+dl AS (
+  SELECT state, r, 1 AS k, [r[1]] AS phi, 1 - r[1] * r[1] AS v, r[1] AS a
+  FROM r WHERE r[1] IS NOT NULL
+  UNION ALL
+  SELECT state, r, k + 1,
+         list_concat(list_transform(range(1, k + 1), lambda j: phi[j] - a_new * phi[k + 1 - j]), [a_new]),
+         v * (1 - a_new * a_new), a_new
+  FROM (SELECT *, (r[k + 1] - list_sum(list_transform(range(1, k + 1), lambda j: phi[j] * r[k + 1 - j]))) / v AS a_new
+        FROM dl WHERE k < len(r) AND v <> 0 AND r[k + 1] IS NOT NULL)
+)
+SELECT acf.state, acf.lag, dl.a AS pacf FROM acf LEFT JOIN dl ON dl.state = acf.state AND dl.k = acf.lag
+"""
+
+
 def training_scalers(spark: SparkSession, root: str) -> DataFrame:
     """The stored min-max scaler of each state over the training range."""
     sliced = panel.filter_date_range(province_panel_filled(spark, root), TRAIN_START, TRAIN_END)

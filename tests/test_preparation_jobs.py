@@ -24,6 +24,7 @@ CASES = [
     (province.series_future_dates_from, province.SERIES_FUTURE_DATES_FROM_SQL),
     (province.series_scoring_frame, province.SERIES_SCORING_FRAME_SQL),
     (province.province_acf, province.PROVINCE_ACF_SQL),
+    (province.province_pacf, province.PROVINCE_PACF_SQL),
     (county.county_current_reports, county.COUNTY_CURRENT_REPORTS_SQL),
     (county.national_daily_totals, county.NATIONAL_DAILY_TOTALS_SQL),
     (county.province_rollup_from_counties, county.PROVINCE_ROLLUP_FROM_COUNTIES_SQL),
