@@ -19,12 +19,6 @@ def series_label(key: str | Column, kind: str | Column) -> Column:
     return F.concat(key, suffix)
 
 
-def round_half_away(x: str | Column, digits: int) -> Column:
-    """Round half away from zero; ``round`` on a double does the same in Spark."""
-    x = F.col(x) if isinstance(x, str) else x
-    return F.round(x, digits)
-
-
 def format_metric(name: str, value: str | Column, digits: int | None = 2) -> Column:
     """A ``name: value`` caption; NULL when the value is NULL.
 

@@ -34,16 +34,6 @@ def mse(scored: DataFrame, keys, actual: str = "y", predicted: str = "yhat") ->
     return scored.groupBy(*_keys(keys)).agg(F.avg(F.pow(F.col(actual) - F.col(predicted), 2)).alias("mse"))
 
 
-def backtest_frame(actuals: DataFrame, forecast: DataFrame, keys) -> DataFrame:
-    """Actuals beside forecasts on ``(keys, ds)`` (full outer join), with
-    ``error = actual - forecast`` where both exist."""
-    keys = _keys(keys)
-    a = actuals.select(*keys, "ds", F.col("y").alias("actual"))
-    f = forecast.select(*keys, "ds", F.col("yhat").alias("forecast"))
-    out = a.join(f, [*keys, "ds"], "full_outer")
-    return out.withColumn("error", F.col("actual") - F.col("forecast"))
-
-
 def backtest(actual_panel: DataFrame, forecast: DataFrame, keys, start, end,
              value: str = "y", predicted: str = "yhat") -> DataFrame:
     """Forecasts set beside actuals: one row per series and day that is in
