@@ -254,9 +254,13 @@ def spread_series(df: DataFrame, keys, partitions: int | None = None) -> DataFra
     output) would otherwise let the optimizer drop the repartition, and
     adaptive execution would then merge that small shuffle into a single task
     and run every fit serially. An explicit partition count is not merged.
+
+    The default count is twice the cluster's default parallelism (its total
+    executor cores): the work is CPU-bound, so one or two tasks per core, with
+    the extra tasks evening out series of unequal cost.
     """
     keys = _keys(keys)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
     bucket = F.xxhash64(*[F.col(k) for k in keys]) if keys else F.lit(0)
     return df.repartition(n, bucket)
 
