@@ -15,7 +15,7 @@ from panelcast.operators import evaluate, features, feed, horizon, panel
 from panelcast.plans.inputs import STATE, classified_feed, province_panel, province_panel_filled
 from panelcast.plans.shared_sql import FILLED_CTE, PANEL_CTE
 from panelcast.sources import store
-from panelcast.sources.tables import read_table, work_path
+from panelcast.sources.tables import input_tag, read_table, work_path
 
 TRAIN_START, TRAIN_END = "2021-08-01", "2021-10-15"
 
@@ -29,9 +29,10 @@ def province_panel_load(spark: SparkSession, root: str) -> DataFrame:
     and return the stored panel."""
     classified = classified_feed(spark, root).persist()
     try:
-        store.write_table(feed.quarantine(classified), work_path(spark, "province_feed_quarantine"))
+        tag = input_tag(root)
+        store.write_table(feed.quarantine(classified), work_path(spark, "province_feed_quarantine", tag))
         filled = panel.densify_zero_fill(feed.panel_mean(classified), STATE, 0.0, "observed")
-        path = work_path(spark, "province_panel")
+        path = work_path(spark, "province_panel", tag)
         store.write_table(filled, path, sort_keys=["state", "ds"])
     finally:
         classified.unpersist()

@@ -7,6 +7,7 @@ filter lazily on the returned DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "panelcast", *parts])
 
 
+def input_tag(root: str) -> str:
+    """A short stable name for an input folder, so that results computed from
+    different inputs are stored apart."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder (one per call)."""
     return work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
