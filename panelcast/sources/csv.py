@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from panelcast.operators.panel import day_columns, unpivot_dates
+from panelcast.operators.panel import unpivot_dates
 
 
 def scan_csv_long(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -43,5 +43,3 @@ def scan_csv_wide(spark: SparkSession, path: str, id_cols: Sequence[str], date_f
         return wide
     return unpivot_dates(wide, list(id_cols), date_format, value_name, date_cols=day_cols)
 
-
-__all__ = ["scan_csv_long", "scan_csv_wide", "day_columns"]

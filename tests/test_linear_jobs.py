@@ -7,7 +7,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from panelcast.plans import linear_trend as lt
 from tests.compare import assert_same_rows
