@@ -45,3 +45,45 @@ def test_holdout_forecast_lies_on_a_training_line(spark, sf):
     assert np.allclose(d, d[0], rtol=1e-9, atol=1e-6)
     assert all((b - a).days == 1 for a, b in zip(out["ds"][:-1], out["ds"][1:]))
     assert all(math.isfinite(v) for v in out["yhat"])
+
+
+def _line(x, y):
+    if len(x) < 2 or np.ptp(x) == 0:
+        return 0.0, float(np.mean(y))
+    slope, intercept = np.polyfit(x, y, 1)
+    return slope, intercept
+
+
+def test_holdout_mse_matches_brute_force(spark, sf):
+    from panelcast.plans import county
+
+    split = county.county_holdout_split(spark, sf).toPandas()
+    series = county.series_row_index(spark, sf).toPandas()
+    rows = split.merge(series, on=["province", "county", "ds", "pos"])
+    got = lt.county_linear_holdout_mse(spark, sf).toPandas().set_index(["province", "county"])
+    n_checked = 0
+    for key, g in rows.groupby(["province", "county"]):
+        if len(g) < 2:
+            assert key not in got.index
+            continue
+        train, test = g[~g["is_test"]], g[g["is_test"]]
+        slope, intercept = _line(train["pos"].to_numpy(float), train["y"].to_numpy(float))
+        mse = float(np.mean((test["y"] - (intercept + slope * test["pos"])) ** 2))
+        row = got.loc[key]
+        assert row["n_train"] == len(train) and row["n_test"] == len(test)
+        assert math.isclose(row["mse"], mse, rel_tol=1e-6, abs_tol=1e-6)
+        n_checked += 1
+    assert n_checked > 0
+
+
+def test_holdout_split_sizes_and_positions(spark, sf):
+    from panelcast.plans import county
+
+    split = county.county_holdout_split(spark, sf).toPandas()
+    for _, g in split.groupby(["province", "county"]):
+        g = g.sort_values("ds")
+        assert list(g["pos"]) == list(range(len(g)))
+        assert int(g["is_test"].sum()) == math.ceil(0.2 * len(g))
+    again = county.county_holdout_split(spark, sf).toPandas()
+    key = ["province", "county", "ds"]
+    assert split.sort_values(key)["is_test"].tolist() == again.sort_values(key)["is_test"].tolist()
