@@ -3,6 +3,7 @@ holdout members are open."""
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -87,3 +88,20 @@ def test_holdout_split_sizes_and_positions(spark, sf):
     again = county.county_holdout_split(spark, sf).toPandas()
     key = ["province", "county", "ds"]
     assert split.sort_values(key)["is_test"].tolist() == again.sort_values(key)["is_test"].tolist()
+
+
+def test_named_county_forecast_matches_brute_force(spark, sf):
+    from panelcast.operators import evaluate, features
+    from panelcast.plans.inputs import current_reports
+
+    totals = features.row_index(lt.named_county_totals(current_reports(spark, sf)), ["county"])
+    split = evaluate.holdout_split(totals, ["county"], 0.2, 42).toPandas().sort_values("ds")
+    train, test = split[~split["is_test"]], split[split["is_test"]]
+    slope, intercept = _line(train["pos"].to_numpy(float), train["y"].to_numpy(float))
+    mse = float(np.mean((test["y"] - (intercept + slope * test["pos"])) ** 2))
+    out = lt.county_linear_holdout_forecast(spark, sf).orderBy("step").toPandas()
+    n = len(split)
+    want = intercept + slope * (n + np.arange(1, 31) - 1)
+    assert np.allclose(out["yhat"], want, rtol=1e-7, atol=1e-6)
+    assert math.isclose(out["test_mse"].iloc[0], mse, rel_tol=1e-7, abs_tol=1e-6)
+    assert out["ds"].iloc[0] == max(split["ds"]) + datetime.timedelta(days=1)
