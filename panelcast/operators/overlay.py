@@ -16,17 +16,20 @@ from panelcast.operators.panel import _keys
 OVERLAY_KINDS = ("actual", "fit", "forecast")
 
 
-def overlay_series(key: str, **lines: tuple[DataFrame, str]) -> DataFrame:
+def overlay_series(key: str | list[str], name=None, **lines: tuple[DataFrame, str]) -> DataFrame:
     """Union of labelled lines: ``kind=(df, value_column)`` for each kind.
 
-    The label is the key for actuals and the key with the kind's suffix
-    otherwise (see :func:`panelcast.functions.labels.series_label`).
+    The label is the series name for actuals and the name with the kind's
+    suffix otherwise (see :func:`panelcast.functions.labels.series_label`).
+    The name is the key column, or the ``name`` expression for compound keys.
     """
+    keys = _keys(key)
+    name = F.col(keys[0]) if name is None else name
     parts = []
     for kind, (df, col) in lines.items():
-        parts.append(df.select(F.col(key), F.lit(kind).alias("kind"), "ds",
+        parts.append(df.select(*keys, F.lit(kind).alias("kind"), "ds",
                                F.col(col).cast("double").alias("value"),
-                               series_label(F.col(key), kind).alias("label")))
+                               series_label(name, kind).alias("label")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
