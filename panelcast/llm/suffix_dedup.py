@@ -34,7 +34,9 @@ ARROW_RUNS = pa.list_(pa.struct({"first": pa.int32(), "last": pa.int32()}))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([[1], np.full(n, base, np.uint64)]).astype(np.uint64))
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
 
 POWERS, INVERSES = (_powers(b, (1 << BLOCK_BITS) + (1 << 16)) for b in (PRIME, INVERSE))
@@ -48,7 +50,8 @@ def segments(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
         block = np.frombuffer(text, np.uint8)[base : base + (1 << BLOCK_BITS) + RUN - 1]
         if len(block) < length:
             break
-        sums = np.concatenate([[0], np.cumsum((block + np.uint64(1)) * POWERS[: len(block)])]).astype(np.uint64)
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum((block + np.uint64(1)) * POWERS[: len(block)], out=sums[1:])
         runs = (sums[RUN:] - sums[:-RUN]) * INVERSES[: len(block) - RUN + 1]
         runs = (runs ^ runs >> np.uint64(31)) * MIX
         runs ^= runs >> np.uint64(29)
