@@ -26,7 +26,8 @@ BLOCK_BITS = 20  # texts are cut into segments this many string starts at a time
 PRIME = 0x100000001B3
 INVERSE = pow(PRIME, -1, 1 << 64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SHARD_BYTES = 2 << 20  # segments sorted together
+SHARD_BYTES = 1 << 19  # segments sorted together
+OUT_ROWS = 1 << 15  # rows that a task gathers before it passes them on
 CROWD = 4096  # different segments around one run, from which on strings are counted instead
 
 RUNS = T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())]))
@@ -96,17 +97,21 @@ def _cut_into_segments(texts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
 
+        def rows(refs, own: list[tuple]) -> pa.RecordBatch:
+            row, run, start, count, digest = zip(*own) if own else ((),) * 5
+            columns = [pa.array(run, pa.int64()), pa.array(start, pa.int64()), pa.array(count, pa.int32())]
+            columns += [pa.array(np.array(digest, np.uint64).view(np.int64))]
+            return pa.RecordBatch.from_arrays([refs.take(pa.array(row, pa.int64())), *columns], names=schema.names)
+
         for batch in batches:
-            rows, found = [], []
+            found = []
             for row, value in enumerate(batch.column(1)):
                 text = (value.as_py() or "").encode()
-                own = [(r, s, c, xxh64_intdigest(text[s : s + c - 1 + length])) for r, s, c in segments(text, length)]
-                rows += [row] * len(own)
-                found += own
-            run, start, count, digest = zip(*found) if found else ((),) * 4
-            columns = [pa.array(run, pa.int64()), pa.array(start, pa.int64()), pa.array(count, pa.int32())]
-            columns += [pa.array(np.array(digest, np.uint64).view(np.int64))]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns], names=schema.names)
+                found += [(row, r, s, c, xxh64_intdigest(text[s : s + c - 1 + length])) for r, s, c in segments(text, length)]
+                if len(found) >= OUT_ROWS:
+                    yield rows(batch.column(0), found)
+                    found = []
+            yield rows(batch.column(0), found)
 
     return texts.mapInArrow(cut, schema)
 
