@@ -76,25 +76,27 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     a, b = by_substring[:-1], by_substring[1:]
     new = sizes[a] != sizes[b]
     left, at = np.flatnonzero(~new), 0
+    one, other, size = lms[a[left]], lms[b[left]], sizes[a[left]]
     while len(left):  # compare neighbours letter by letter while they agree
-        differs = text[lms[a[left]] + at] != text[lms[b[left]] + at]
+        differs = text[one + at] != text[other + at]
         new[left[differs]] = True
         at += 1
-        left = left[~differs]
-        left = left[sizes[a[left]] > at]
+        agree = ~differs & (size > at)
+        left, one, other, size = left[agree], one[agree], other[agree], size[agree]
     names = np.empty(len(lms), np.int64)
     names[by_substring] = np.concatenate([[0], np.cumsum(new)])
 
-    # Names of 1, 2, 4, ... substrings in a row, until all differ or cover the depth.
+    # Names of 1, 2, 4, ... substrings in a row, until all differ or cover the depth; each
+    # substring has two letters at least before the next one.
     reach = 1
-    while names.max(initial=0) + 1 < len(lms) and 2 * reach <= 2 * depth:
+    while names.max(initial=0) + 1 < len(lms) and 2 * reach < depth:
         after = np.zeros(len(lms), np.int64)
         after[:-reach] = names[reach:] + 1
         pairs = names * (len(lms) + 1) + after
-        rank = np.argsort(pairs, kind="stable")
+        rank = np.argsort(pairs)
         names[rank] = np.concatenate([[0], np.cumsum(np.diff(pairs[rank]) != 0)])
         reach *= 2
-    return _induce(text, smaller, lms[np.argsort(names, kind="stable")], ends)[1:]
+    return _induce(text, smaller, lms[np.argsort(names)], ends)[1:]
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
