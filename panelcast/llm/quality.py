@@ -29,7 +29,7 @@ def train_quality(texts: list[str], labels: np.ndarray, **options) -> SubwordMod
         sizes = np.diff([*starts, len(scores)])
         return np.repeat(1 / sizes, sizes)
 
-    return train([quality_words(t) for t in texts], np.asarray(labels, int), pooled, **({"epochs": 10, "shortest": 2, "longest": 4} | options))
+    return train([quality_words(t) for t in texts], np.asarray(labels, int), pooled, **({"epochs": 8, "shortest": 2, "longest": 4} | options))
 
 
 def with_quality(docs: DataFrame, model: SubwordModel, text_col: str = "text", out: str = "score") -> DataFrame:
@@ -39,7 +39,7 @@ def with_quality(docs: DataFrame, model: SubwordModel, text_col: str = "text", o
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 1500, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
 ) -> SubwordModel:
     """A model trained on at most ``sample_rows`` labelled documents. Without any, every text
     scores 0.5."""

@@ -101,7 +101,7 @@ def train(
         sizes = np.array([len(texts[i]) for i in chosen])
         f = word_features([*place], buckets, shortest, longest)
         rows, at_row = np.unique(f.rows, return_inverse=True)
-        parts.append((rows, f._replace(rows=at_row), words, sizes, labels[chosen]))
+        parts.append((rows.astype(np.int32), f._replace(rows=at_row.astype(np.int32)), words.astype(np.int32), sizes, labels[chosen]))
     step = 0
     for epoch in range(epochs):
         for k in random.permutation(len(parts)):

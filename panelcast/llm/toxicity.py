@@ -22,7 +22,7 @@ def stretch_means(scores: np.ndarray, words: int) -> np.ndarray:
     return (total[words:] - total[:-words]) / words
 
 
-def train_toxicity(texts: list[str], labels: np.ndarray, words: int = 2, warm_up: int = 6, **options) -> SubwordModel:
+def train_toxicity(texts: list[str], labels: np.ndarray, words: int = 2, warm_up: int = 5, **options) -> SubwordModel:
     """Learn from whole labelled texts which of their stretches are toxic.
 
     The first ``warm_up`` epochs average all words of a text. After that only its stretch with
@@ -41,7 +41,7 @@ def train_toxicity(texts: list[str], labels: np.ndarray, words: int = 2, warm_up
                 share[at : min(at + words, b)] = 1 / min(words, b - a)
         return share
 
-    return train([words_of(t) for t in texts], np.asarray(labels, int), pooled, **options)
+    return train([words_of(t) for t in texts], np.asarray(labels, int), pooled, **({"epochs": 20} | options))
 
 
 def with_toxicity(docs: DataFrame, model: SubwordModel, words: int = 2, text_col: str = "text", out: str = "score") -> DataFrame:
@@ -51,7 +51,7 @@ def with_toxicity(docs: DataFrame, model: SubwordModel, words: int = 2, text_col
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> SubwordModel:
     """A model trained on at most ``sample_rows`` labelled documents. Without any, every text
     scores 0.5."""
