@@ -96,9 +96,11 @@ def default_rules(text_col: str = "text") -> list[Rule]:
     ]
 
 
-def order_rules(counted: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000) -> list[Rule]:
-    """``rules`` by rejected documents per second, measured on at most ``sample_rows`` rows."""
-    sample = counted.limit(sample_rows).persist()
+def order_rules(texts: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000) -> list[Rule]:
+    """``rules`` by rejected documents per second, measured on the first ``sample_rows`` rows of
+    ``texts (id, text)``; only as many partitions are read as hold them."""
+    sample = texts.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)
+    sample = sample.select("text", *text_counts(F.col("text")).values()).where(~base_rule()).persist()
     sample.count()
     gains = {}
     for rule in rules:
@@ -109,7 +111,7 @@ def order_rules(counted: DataFrame, rules: Sequence[Rule], sample_rows: int = 20
     return sorted(rules, key=lambda rule: (-gains[rule.name], rule.name))
 
 
-def apply_rules(docs: DataFrame, rules: Sequence[Rule] | None = None, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 2000) -> DataFrame:
+def apply_rules(docs: DataFrame, rules: Sequence[Rule] | None = None, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 1000) -> DataFrame:
     """One row per input row: its id, the columns of ``text_counts``, ``base_failed`` and
     ``kept``, which is false if the base rule or any of ``rules`` rejects the document.
 
@@ -119,7 +121,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] | None = None, id_col: st
     rules = default_rules() if rules is None else rules
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counted = texts.select("id", "text", *text_counts(F.col("text")).values()).withColumn("base_failed", base_rule())
-    ordered = order_rules(counted.where("not base_failed"), rules, sample_rows)
+    ordered = order_rules(texts, rules, sample_rows)
     cascade = reduce(lambda rest, rule: F.when(rule.rejects, False).otherwise(rest), reversed(ordered), F.lit(True))
     kept = F.when(F.col("base_failed"), False).otherwise(F.coalesce(cascade, F.lit(True)))
     return counted.withColumn("kept", kept).drop("text").withColumnRenamed("id", id_col)
