@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal numeral: one or more digits, optionally '.' and more digits.
-PLAIN_NUMERAL = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMERAL = r"^[0-9]+(\.[0-9]+)?\z"
 # An ISO calendar date written exactly as YYYY-MM-DD.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -7,9 +7,7 @@ hopeless (a condition number near 1e61 at degree 9 over a few years of days);
 on the Legendre basis they stay well conditioned, and the fitted values are the
 same polynomial.
 
-Fitting is a grouped aggregate of the Gram matrix and moment vector (partial
-aggregation happens map-side), followed by one batched solve in an Arrow
-pandas UDF over the small model table. Fitted values and extrapolations are
+Each series is gathered into one row and solved in an Arrow pandas UDF. Fitted values and extrapolations are
 plain column expressions on the model's coefficients.
 """
 
@@ -17,18 +15,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from panelcast.operators.panel import _keys
 
-# A fitted system whose Gram matrix is worse conditioned than this is reported
-# as singular instead of solved.
-MAX_CONDITION = 1e12
-
-
 def _scaled(x: Column, lo: Column, hi: Column) -> Column:
     span = (hi - lo).cast("double")
     return F.when(span > 0, (F.lit(2.0) * x - lo - hi) / span).otherwise(F.lit(0.0))
@@ -53,54 +46,40 @@ def legendre(t: Column, degree: int) -> list[Column]:
 
 
 @pandas_udf(T.ArrayType(T.DoubleType()))
-def _solve(gram: pd.Series, moments: pd.Series) -> pd.Series:
-    """Solve each row's symmetric system (upper triangle given row-wise);
-    NULL when the system is singular."""
+def _solve(series: pd.Series, degree: pd.Series) -> pd.Series:
+    """Legendre coefficients of each series by singular value decomposition of
+    its design matrix, which also serves series whose dates lie in clusters;
+    NULL for a series with too few rows."""
     out = []
-    for g, b in zip(gram, moments):
-        b = np.asarray(b, dtype=float)
-        k = len(b)
-        m = np.zeros((k, k))
-        m[np.triu_indices(k)] = np.asarray(g, dtype=float)
-        m = m + np.triu(m, 1).T
-        if not np.all(np.isfinite(m)) or np.linalg.cond(m) > MAX_CONDITION:
+    for rows, d in zip(series, degree):
+        if len(rows) <= d:
             out.append(None)
             continue
-        out.append(np.linalg.solve(m, b).tolist())
+        x, y = np.array([(r["x"], r["y"]) for r in rows], dtype=float).T
+        t = (2 * x - x.min() - x.max()) / (np.ptp(x) or 1.0)
+        design = np.polynomial.legendre.legvander(t, d)
+        size = np.sqrt((design**2).sum(axis=0))
+        coef = np.linalg.lstsq(design / size, y, rcond=len(x) * np.finfo(float).eps)[0]
+        out.append((coef / size).tolist())
     return pd.Series(out, dtype=object)
 
 
 def poly_fit(p: DataFrame, keys, degree: int, x: str = "x", y: str = "y") -> DataFrame:
     """Per series: ``n_obs``, ``x_lo``, ``x_hi``, ``coef`` (Legendre, on the
     series' own ``[x_lo, x_hi]``) and ``status``: ``too_short`` with fewer than
-    ``degree + 1`` distinct ``x``, ``singular`` when the system cannot be
-    solved, else ``ok``.
+    ``degree + 1`` rows, else ``ok``.
 
     Rows with a null ``y`` are left out of the fit. ``p`` is a panel (unique
     on keys and ``ds``), so the number of rows is the number of distinct
-    ``x``.
+    ``x``, and a gathered series is bounded by the time span.
     """
     keys = _keys(keys)
-    w = Window.partitionBy(*keys)
-    obs = p.where(F.col(y).isNotNull())
-    obs = obs.withColumn("_lo", F.min(x).over(w)).withColumn("_hi", F.max(x).over(w))
-    basis = legendre(_scaled(F.col(x), F.col("_lo"), F.col("_hi")), degree)
-    obs = obs.select(*keys, F.col(x).alias("_x"), F.col(y).cast("double").alias("_y"), "_lo", "_hi",
-                     *[b.alias(f"_L{i}") for i, b in enumerate(basis)])
-    k = degree + 1
-    sums = [F.sum(F.col(f"_L{i}") * F.col(f"_L{j}")).alias(f"_g{i}_{j}") for i in range(k) for j in range(i, k)]
-    moments = [F.sum(F.col(f"_L{i}") * F.col("_y")).alias(f"_b{i}") for i in range(k)]
-    agg = obs.groupBy(*keys).agg(
-        F.count("*").alias("n_obs"),
-        F.min("_lo").alias("x_lo"), F.max("_hi").alias("x_hi"), *sums, *moments)
-    gram = F.array(*[F.col(f"_g{i}_{j}") for i in range(k) for j in range(i, k)])
-    mom = F.array(*[F.col(f"_b{i}") for i in range(k)])
-    enough = F.col("n_obs") >= k
-    solved = agg.select(*keys, "n_obs", "x_lo", "x_hi", enough.alias("_enough"),
-                        F.when(enough, _solve(gram, mom)).alias("coef"))
-    status = (F.when(~F.col("_enough"), F.lit("too_short"))
-              .when(F.col("coef").isNull(), F.lit("singular")).otherwise(F.lit("ok")))
-    return solved.select(*keys, "n_obs", "x_lo", "x_hi", "coef", status.alias("status"))
+    value = F.col(y).cast("double")
+    series = p.where(F.col(y).isNotNull()).groupBy(*keys).agg(
+        F.count("*").alias("n_obs"), F.min(x).alias("x_lo"), F.max(x).alias("x_hi"),
+        F.collect_list(F.struct(F.col(x).cast("double").alias("x"), value.alias("y"))).alias("_s"))
+    status = F.when(F.col("n_obs") > degree, F.lit("ok")).otherwise(F.lit("too_short"))
+    return series.select(*keys, "n_obs", "x_lo", "x_hi", _solve("_s", F.lit(degree)).alias("coef"), status.alias("status"))
 
 
 def poly_value(x: Column, x_lo: Column, x_hi: Column, coef: Column, degree: int) -> Column:

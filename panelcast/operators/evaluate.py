@@ -96,15 +96,15 @@ def acf(p: DataFrame, keys, nlags: int = 40) -> DataFrame:
     w_all = Window.partitionBy(*keys)
     w = Window.partitionBy(*keys).orderBy("ds")
     c = p.withColumn("_c", F.col("y") - F.avg("y").over(w_all))
-    lagged = c.select(*keys, "_c", *[(F.col("_c") * F.lag("_c", k).over(w)).alias(f"_p{k}") for k in range(1, nlags + 1)])
+    lagged = c.select(*keys, "y", "_c", *[(F.col("_c") * F.lag("_c", k).over(w)).alias(f"_p{k}") for k in range(1, nlags + 1)])
     sums = lagged.groupBy(*keys).agg(
-        F.count("*").alias("_n"), F.sum(F.col("_c") * F.col("_c")).alias("_s0"),
+        F.count("*").alias("_n"), F.sum(F.col("_c") * F.col("_c")).alias("_s0"), (F.min("y") < F.max("y")).alias("_varies"),
         *[F.sum(f"_p{k}").alias(f"_s{k}") for k in range(1, nlags + 1)],
     )
     arr = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_s{k}").alias("s")) for k in range(1, nlags + 1)])
-    out = sums.select(*keys, "_n", "_s0", F.inline(arr))
+    out = sums.select(*keys, "_n", "_s0", "_varies", F.inline(arr))
     out = out.where(F.col("lag") <= F.col("_n") - 1)
-    value = F.when(F.col("_s0") > 0, F.col("s") / F.col("_s0"))
+    value = F.when(F.col("_varies"), F.col("s") / F.col("_s0"))
     return out.select(*keys, F.col("lag").cast("int"), value.cast("double").alias("acf"))
 
 

@@ -43,8 +43,11 @@ PROVINCE_PANEL_LOAD_SQL = "WITH " + FILLED_CTE + "\nSELECT state, ds, y FROM z"
 
 
 def province_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected feed row, as given, with the first reason it fails."""
-    return feed.quarantine(classified_feed(spark, root))
+    """Store every rejected feed row, as given, with the first reason it
+    fails, beside the panel, and return the stored rows."""
+    path = work_path(spark, "province_feed_quarantine", input_tag(root))
+    store.write_table(feed.quarantine(classified_feed(spark, root)), path)
+    return store.read_table(spark, path)
 
 
 PROVINCE_FEED_QUARANTINE_SQL = r"""

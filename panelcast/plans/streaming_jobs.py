@@ -5,17 +5,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources.tables import fresh_path
+from panelcast.sources.tables import fresh_path, table_path
 from panelcast.streaming import reports as streams
 
-FEED_FILES = "county_reports.parquet"
+
+def _feed(root: str) -> str:
+    """The feed's path as a pattern that only it matches: a stream reads what
+    a pattern finds, be it one file or a folder, but no single file by name."""
+    path = table_path(root, "county_reports")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_county_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the county feed into a current-report table by upsert and
     return the table once every file present has been applied."""
     table, checkpoint = fresh_path(spark, "current_reports_stream"), fresh_path(spark, "stream_checkpoint")
-    query = streams.upsert_current_reports(streams.read_report_stream(spark, root, FEED_FILES), table, checkpoint)
+    query = streams.upsert_current_reports(streams.read_report_stream(spark, _feed(root)), table, checkpoint)
     query.awaitTermination()
     return streams.current_report_table(spark, table)
 
@@ -24,7 +29,7 @@ def stream_daily_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the county feed into a log of report versions and return the
     per-province, per-load-day counts over everything received."""
     table, checkpoint = fresh_path(spark, "report_versions_stream"), fresh_path(spark, "stream_checkpoint")
-    query = streams.record_report_versions(streams.read_report_stream(spark, root, FEED_FILES), table, checkpoint)
+    query = streams.record_report_versions(streams.read_report_stream(spark, _feed(root)), table, checkpoint)
     query.awaitTermination()
     return streams.daily_load_counts(streams.report_version_table(spark, table))
 

@@ -16,34 +16,50 @@ expensive upstream (a model fit) twice.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
 
-def _new_version() -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"v{stamp}-{uuid.uuid4().hex[:8]}"
+def _commit_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The lines of the commit log, or None if nothing was ever committed. A
+    log that exists but cannot be read raises: taken for an empty table, it
+    would lose the rows of every partition that the next write touches."""
+    try:
+        return spark.read.text(f"{path.rstrip('/')}/{COMMITS}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _new_version(spark: SparkSession, path: str) -> str:
+    """A name that sorts after all committed ones, whatever any clock says."""
+    log = _commit_log(spark, path)
+    number = F.regexp_extract("value", r"v([0-9]+)-[0-9a-f]+$", 1).cast("long")
+    last = log.select(F.max(number)).first()[0] if log is not None else None
+    return f"v{(last or 0) + 1:012d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_table(df: DataFrame, path: str, sort_keys: list[str] | None = None,
-                partitions: int | None = None) -> str:
+                partitions: int | None = None, spread_keys: int = 1) -> str:
     """Write ``df`` as a new version of the table at ``path`` and commit it.
 
-    With ``sort_keys`` the rows are hash-partitioned and sorted on those keys
-    (one shuffle) so that reads by key prune row groups. Returns the version
-    name.
+    With ``sort_keys`` the rows are hash-partitioned on the first
+    ``spread_keys`` of them and sorted on all (one shuffle), so that reads by
+    key prune row groups. Where one value of the first key holds a large share
+    of the rows, spread on more keys. Returns the version name.
     """
     spark = df.sparkSession
-    version = _new_version()
+    version = _new_version(spark, path)
     out = df
     if sort_keys:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartition(n, *sort_keys[:1]).sortWithinPartitions(*sort_keys)
+        out = out.repartition(n, *sort_keys[:spread_keys]).sortWithinPartitions(*sort_keys)
     out.write.parquet(f"{path.rstrip('/')}/{version}")
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").text(
         f"{path.rstrip('/')}/{COMMITS}"
@@ -53,11 +69,8 @@ def write_table(df: DataFrame, path: str, sort_keys: list[str] | None = None,
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The name of the last committed version, or None for no table."""
-    try:
-        log = spark.read.text(f"{path.rstrip('/')}/{COMMITS}")
-    except Exception:  # the log does not exist yet
-        return None
-    return log.select(F.max("value")).first()[0]
+    log = _commit_log(spark, path)
+    return None if log is None else log.select(F.max("value")).first()[0]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -92,7 +105,7 @@ def write_partitions(df: DataFrame, path: str, part_col: str) -> str:
     """Write the partitions present in ``df`` as a new version of each and
     commit them together; other partitions keep their current version."""
     spark = df.sparkSession
-    version = _new_version()
+    version = _new_version(spark, path)
     folder = f"{path.rstrip('/')}/{version}"
     # Each task writes its own file per partition value it holds; no task is
     # made to hold a whole partition.
@@ -107,9 +120,8 @@ def write_partitions(df: DataFrame, path: str, part_col: str) -> str:
 
 def partition_versions(spark: SparkSession, path: str) -> dict[str, str]:
     """The latest committed version of every partition."""
-    try:
-        log = spark.read.text(f"{path.rstrip('/')}/{COMMITS}")
-    except Exception:  # nothing committed yet
+    log = _commit_log(spark, path)
+    if log is None:
         return {}
     parts = log.select(F.split("value", "\t").alias("f")).select(F.col("f")[0].alias("p"), F.col("f")[1].alias("v"))
     return {r["p"]: r["v"] for r in parts.groupBy("p").agg(F.max("v").alias("v")).collect()}
