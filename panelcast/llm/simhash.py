@@ -75,7 +75,7 @@ def close_pairs(prints: DataFrame, distance: int = 2) -> DataFrame:
         pairs = variants.select(F.lag("print").over(met).alias("a"), F.col("print").alias("b"))
     else:
         earlier = F.collect_list("print").over(met.rowsBetween(Window.unboundedPreceding, -1))
-        pairs = variants.select(F.explode(earlier).alias("a"), F.col("print").alias("b"))
+        pairs = variants.select(earlier.alias("earlier"), "print").select(F.explode("earlier").alias("a"), F.col("print").alias("b"))
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance).distinct()
 
 

@@ -134,7 +134,7 @@ def train(
                 second[at] = 0.999 * second[at] + 0.001 * change**2
                 scale = np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
                 weights[name][at] -= rate * scale * first[at] / (np.sqrt(second[at]) + 1e-8)
-    slope = weights["out"][:, 1] - weights["out"][:, 0]
+    slope = (weights["out"][:, 1] - weights["out"][:, 0]) * (step > 0)  # untrained, nothing counts
     return SubwordModel((weights["vectors"] @ slope).astype(np.float32), float(weights["bias"][1] - weights["bias"][0]), shortest, longest)
 
 
