@@ -81,7 +81,9 @@ def shared_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id", te
     nth = Window.partitionBy("doc", "line").orderBy("here")
     lines = stored(lines.distinct().withColumn("nth", F.row_number().over(nth)), "lines")
     firsts = lines.groupBy("line", "nth").agg(F.min(F.struct("doc", "here")).alias("first"), F.count("*").alias("holders"))
-    firsts = firsts.where("holders > 1").select("line", "nth", "first")
+    # Stored, so that both sides of the join come from a plain shuffle and Spark can split a
+    # very frequent line over several tasks.
+    firsts = stored(firsts.where("holders > 1").select("line", "nth", "first"), "first-lines")
     links = lines.join(firsts, ["line", "nth"]).where("doc != first.doc")
     pairs = links.groupBy("doc", F.col("first.doc").alias("source")).agg(
         F.collect_list(F.struct("here", F.col("first.here").alias("there"), "words")).alias("shared")

@@ -161,7 +161,9 @@ def repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     at which they start, as runs of first and last place in any order."""
     texts = docs.select(document_ref(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     cut = stored(_cut_into_segments(texts, length), "segments")
-    often = cut.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, so that both sides of the join come from a plain shuffle and Spark can split a
+    # run with very many segments over several tasks.
+    often = stored(cut.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "shared-runs")
     shared = stored(cut.join(often, "run", "left_semi"), "shared-segments")
     kinds = shared.groupBy("run", "segment").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "count")).alias("one"))
     kinds = stored(kinds, "segment-kinds")
