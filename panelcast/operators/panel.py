@@ -291,6 +291,9 @@ def map_series(p: DataFrame, keys, fit, schema: str, partitions: int | None = No
                 for k in keys:
                     one.insert(len(one.columns) - 2, k, values[k])
                 outs.append(fit(one))
+                if len(outs) == 32:  # a batch holds thousands of series
+                    yield pd.concat(outs, ignore_index=True)
+                    outs = []
             if outs:
                 yield pd.concat(outs, ignore_index=True)
 
