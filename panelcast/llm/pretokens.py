@@ -1,8 +1,8 @@
-"""Encoding through a table of pre-tokens that were encoded before.
+"""What counting and packing tokens have in common: tokenizer files, and which texts can be cut
+into pre-tokens here.
 
-Byte-pair merges never cross the borders of a pre-token, so the ids of a text are the ids
-of its pre-tokens in a row. Texts are cut with the tokenizer's own split pattern and each
-distinct pre-token is merged by the tokenizers library once per worker.
+Byte-pair merges never cross the borders of a pre-token, so the ids of a text are the ids of
+its pre-tokens in a row.
 """
 
 from __future__ import annotations

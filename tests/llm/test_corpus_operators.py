@@ -166,6 +166,16 @@ def test_packing_is_an_exact_round_trip(docs, texts):
         assert end <= 64 and end.bit_count() == 1
 
 
+def test_encoding_equals_the_library():
+    text = tokenizer_text(tokenizer("byte_bpe_50k.json"))
+    library, encode = load_tokenizer(text), packing.token_encoder(text)
+    parts = [" ", "  ", "\n", "\t", "\r\n", "don't", "we've", "'sx", "'S", "'", "123", "4 5", "é", "ñandú", "…", "?!", "<|", "_", "“q”", "word"]
+    rng = random.Random(3)
+    for _ in range(5000):
+        made = "".join(rng.choices(parts, k=rng.randint(0, 9)))
+        assert np.frombuffer(encode(made), "<u4").tolist() == library.encode(made, add_special_tokens=False).ids
+
+
 def test_closest_fill_is_the_best_multiset():
     rng = random.Random(4)
     for _ in range(200):
