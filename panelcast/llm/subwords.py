@@ -154,7 +154,7 @@ def labelled_sample(
 
 
 GROUP = 64  # texts whose new words are scored at once
-TABLE_SIZE = 1_000_000
+TABLE_SIZE = 250_000  # scored words that a task keeps, some 40 MB
 
 
 def scored(
