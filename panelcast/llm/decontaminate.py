@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.common import document_ref, stored, words_of
+from panelcast.llm.common import document_ref, in_groups, stored, words_of
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -104,7 +104,7 @@ def _passages(docs: DataFrame, seen: np.ndarray, bits: int, n: int, margin: int,
     schema = T.StructType([source.schema["doc"], T.StructField("start", T.IntegerType()), T.StructField("words", T.StringType()), T.StructField("grams", T.ArrayType(GRAM))])
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_groups(batches):
             rows, starts, texts, grams = [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 words = words_of(text.as_py())
@@ -161,7 +161,7 @@ def contaminated(
     schema = T.StructType([pairs.schema["doc"], pairs.schema["item"], *(T.StructField(*s) for s in spans)])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_groups(batches):
             start, words, text = (batch.column(c).to_pylist() for c in ("start", "words", "item_text"))
             found = [local_alignment(words_of(t), w.encode().split()) for t, w in zip(text, words)]
             columns = [pa.array([f[0] for f in found], pa.float64())]
