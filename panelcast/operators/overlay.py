@@ -7,8 +7,10 @@ An overlay is the long table behind a chart of many series:
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.functions.labels import series_label
 from panelcast.operators.panel import _keys
@@ -44,6 +46,25 @@ def complete_kinds(overlay: DataFrame, keys, kinds=OVERLAY_KINDS) -> DataFrame:
     return present.where(F.col("_k") == len(kinds)).select(*keys)
 
 
+@F.pandas_udf(T.StringType())
+def folded_name(names: pd.Series) -> pd.Series:
+    """Names without white space at their ends and without case, by Unicode's rules."""
+    return names.str.strip().str.casefold()
+
+
+def match_names(requests: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """``requests`` with the names that their ``key`` means, and ``normalised``.
+
+    A text that is a name of ``names`` means that one. Any other means every name that equals
+    it apart from case and outer white space (``normalised`` is true); one that equals none is
+    left out.
+    """
+    exact = requests.join(names, key, "left_semi").withColumn("normalised", F.lit(False))
+    typed = requests.join(names, key, "left_anti").withColumn("_folded", folded_name(key)).drop(key)
+    loose = typed.join(names.select(key, folded_name(key).alias("_folded")), "_folded").drop("_folded")
+    return exact.unionByName(loose.withColumn("normalised", F.lit(True)))
+
+
 def lookup_series(overlay: DataFrame, keys, names=None, kinds=OVERLAY_KINDS) -> DataFrame:
     """Overlay rows of the series that have every kind; ``names`` (exact key
     text) narrows the result and an unknown name gives no rows."""

@@ -5,14 +5,15 @@ exact resends (same ``report_id``) and corrections (another ``report_id`` with a
 later ``loaded_at``). The current version is the one with the latest
 ``loaded_at``, ties going to the larger ``report_id``.
 
-The reduction is a single hash aggregate with ``max(struct(loaded_at,
-report_id, ...))``: Spark combines map-side before the shuffle, so a key with
-a huge number of resends collapses before it crosses the network, and no sort
-is needed (a ``row_number`` window would sort every version).
+The reduction is a single aggregate with ``max(struct(loaded_at, report_id,
+...))``: Spark combines map-side before the shuffle, so a key with a huge number
+of resends collapses before it crosses the network.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,9 +46,14 @@ def latest_version(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     )
 
 
-def current_reports(reports: DataFrame) -> DataFrame:
-    """The current version of every county report (one row per report key)."""
-    return latest_version(reports.select(*REPORT_COLUMNS), REPORT_KEY, ["loaded_at", "report_id"])
+def current_reports(reports: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
+    """The current version of every county report (one row per report key).
+
+    ``values`` names the columns needed besides the key and the version; others are then
+    neither read nor shuffled. By default all are kept.
+    """
+    columns = REPORT_COLUMNS if values is None else [*REPORT_KEY, "loaded_at", "report_id", *values]
+    return latest_version(reports.select(*columns), REPORT_KEY, ["loaded_at", "report_id"])
 
 
 def county_series(current: DataFrame) -> DataFrame:
@@ -156,6 +162,27 @@ def late_report_audit(reports: DataFrame) -> DataFrame:
     return out.withColumn("late_share", F.col("late") / F.col("reports"))
 
 
+def totals_as_known(reports: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """Per province and day, the total as it was known ``delay`` days later, beside the final one.
+
+    ``counties`` is how many had reported by then and ``completeness`` the known share of the
+    final total (null if that is 0); corrections downwards can lift it above 1. One aggregate
+    finds the version of each report at every delay, so the feed is shuffled once.
+    """
+    version = F.struct("loaded_at", "report_id", "cases")
+    loaded = F.to_date("loaded_at")
+    known = [F.max(F.when(loaded <= F.date_add("report_date", k), version)).alias(f"known_{k}") for k in delays]
+    versions = reports.groupBy(*REPORT_KEY).agg(F.max(version).alias("final"), *known)
+    total = lambda v: F.coalesce(F.sum(f"{v}.cases"), F.lit(0)).cast("bigint")
+    sums = [F.struct(F.lit(k).alias("delay"), F.count(f"known_{k}").alias("counties"), total(f"known_{k}").alias("cases")) for k in delays]
+    daily = versions.groupBy("province", F.col("report_date").alias("ds")).agg(
+        total("final").alias("final_cases"), F.array(*sums).alias("by_delay")
+    )
+    rows = daily.select("province", "ds", "final_cases", F.inline("by_delay"))
+    share = F.col("cases") / F.nullif("final_cases", F.lit(0))
+    return rows.select("province", "ds", "delay", "counties", "cases", "final_cases", share.alias("completeness"))
+
+
 def province_rollup(current: DataFrame) -> DataFrame:
     """Province daily totals summed over counties (the sum alternative to the
     mean panel); an all-null sum is 0, as in pandas."""

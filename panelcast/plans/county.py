@@ -65,6 +65,26 @@ FROM d GROUP BY province
 """
 
 
+def province_totals_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each province's daily total was 1 to 60 days later, which
+    tells how far recent totals can be trusted when a forecast is made."""
+    return reports.totals_as_known(read_table(spark, root, "county_reports"), [1, 7, 14, 28, 60])
+
+
+PROVINCE_TOTALS_AS_KNOWN_SQL = "WITH " + CURRENT_CTE + r""",
+k AS (SELECT CAST(unnest([1, 7, 14, 28, 60]) AS INTEGER) AS delay),
+v AS (SELECT province, report_date AS ds, delay, cases,
+             row_number() OVER (PARTITION BY province, county, report_date, delay
+                                ORDER BY loaded_at DESC, report_id DESC) AS rn
+      FROM county_reports CROSS JOIN k WHERE CAST(loaded_at AS DATE) <= report_date + delay),
+n AS (SELECT province, ds, delay, count(*) AS counties, sum(cases) AS cases FROM v WHERE rn = 1 GROUP BY ALL),
+t AS (SELECT province, report_date AS ds, CAST(coalesce(sum(cases), 0) AS BIGINT) AS final_cases FROM r GROUP BY ALL)
+SELECT province, ds, delay, coalesce(counties, 0) AS counties, CAST(coalesce(cases, 0) AS BIGINT) AS cases,
+       final_cases, coalesce(cases, 0) / CAST(nullif(final_cases, 0) AS DOUBLE) AS completeness
+FROM t CROSS JOIN k LEFT JOIN n USING (province, ds, delay)
+"""
+
+
 def county_report_validation(spark: SparkSession, root: str) -> DataFrame:
     """Current reports that break a basic rule, with the rules they break."""
     return reports.report_validation(current_reports(spark, root))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.labels import series_label
 from panelcast.models import poly
-from panelcast.operators import features, horizon, panel
+from panelcast.operators import features, horizon, panel, reports
 from panelcast.plans.inputs import COUNTY, STATE, county_series, current_reports, province_panel
+from panelcast.sources.tables import read_table
 
 EXTRAPOLATE_UNTIL = "2023-04-30"
 
@@ -47,6 +48,18 @@ def province_poly6_from_county_means(spark: SparkSession, root: str) -> DataFram
     return poly.poly_fitted(kept, models, ["province"], 6).select("province", "ds", "y", "fit")
 
 
+def province_rollup_poly6(spark: SparkSession, root: str) -> DataFrame:
+    """Each province's daily total over its counties with a degree-6 trend on
+    its own days; ``complete`` tells whether it has every day of the feed."""
+    totals = reports.province_rollup(reports.current_reports(read_table(spark, root, "county_reports"), ["cases", "deaths"]))
+    q = features.day_offset(totals.select("province", "ds", F.col("cases").cast("double").alias("y")))
+    models = poly.poly_fit(q, ["province"], 6)
+    days = q.select(F.count_distinct("ds")).scalar()
+    complete = models.select("province", (F.col("n_obs") == days).alias("complete"))
+    fitted = poly.poly_fitted(q, models, ["province"], 6).join(complete, "province")
+    return fitted.select("province", "ds", "y", "fit", "complete")
+
+
 def _complete_day_trend(spark: SparkSession, root: str, degree: int):
     kept = panel.complete_dates(province_panel(spark, root), STATE)
     kept = features.day_offset(kept)

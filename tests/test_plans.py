@@ -25,3 +25,11 @@ def test_python_fits_sit_on_an_explicit_repartition(spark, sf):
 def test_current_version_reduction_shuffles_once(spark, sf):
     plan = _plan(county.county_current_reports(spark, sf))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_series_jobs_read_only_the_columns_they_use(spark, sf):
+    from panelcast.plans import county
+
+    for job in (county.series_bounds, county.series_tail_slope):
+        plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
+        assert "cases" in plan and "geo_code" not in plan and "deaths" not in plan

@@ -73,3 +73,15 @@ def test_poly6_from_county_means(spark, sf):
     if len(out):
         origin = duckdb_rows(sf, "WITH " + CURRENT_CTE + " SELECT min(report_date) AS m FROM r WHERE cases IS NOT NULL")["m"][0].date()
         _check_fit(out, ["province"], 6, origin)
+
+
+def test_poly6_of_province_totals(spark, sf):
+    out = pt.province_rollup_poly6(spark, sf).toPandas()
+    q = duckdb_rows(sf, "WITH " + CURRENT_CTE + """
+        SELECT province, report_date AS ds, coalesce(sum(cases), 0) AS y FROM r GROUP BY ALL""")
+    assert len(out) == len(q) and out["y"].sum() == q["y"].sum()
+    sizes = q.groupby("province")["ds"].nunique()
+    assert (out["complete"] == out["province"].map(sizes == q["ds"].nunique())).all()
+    long = out["province"].map(sizes) >= 7
+    assert (out["fit"].notna() == long).all()
+    _check_fit(out[long], ["province"], 6, q["ds"].min().date())

@@ -29,6 +29,7 @@ CASES = [
     (county.national_daily_totals, county.NATIONAL_DAILY_TOTALS_SQL),
     (county.province_rollup_from_counties, county.PROVINCE_ROLLUP_FROM_COUNTIES_SQL),
     (county.late_report_audit, county.LATE_REPORT_AUDIT_SQL),
+    (county.province_totals_as_known, county.PROVINCE_TOTALS_AS_KNOWN_SQL),
     (county.county_report_validation, county.COUNTY_REPORT_VALIDATION_SQL),
     (county.county_series_diagnostics, county.COUNTY_SERIES_DIAGNOSTICS_SQL),
     (county.county_panel_zero_fill_daily, county.COUNTY_PANEL_ZERO_FILL_DAILY_SQL),
