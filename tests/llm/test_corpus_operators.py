@@ -150,6 +150,31 @@ def test_decontamination_finds_copies_and_edits(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [3, 4, 5]
 
 
+def test_decontamination_finds_every_copy_that_scores_half(spark):
+    item = [f"word{k}" for k in range(40)]
+    changed = lambda every: " ".join("changed" if k % every == every - 1 else w for k, w in enumerate(item))
+    added = lambda every: " ".join(w + " added" * (k % every == every - 1) for k, w in enumerate(item))
+    # A whole copy elsewhere makes no edited one harder to find. The edits are made up for the test.
+    rows = [(1, " ".join(item)), (2, changed(4)), (3, changed(3)), (4, added(2)), (5, added(1)), (6, " ".join(item[:20])), (7, changed(2))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert sorted(r.doc.id for r in found.collect()) == [1, 2, 3, 4, 5, 6]
+    rng, scored = random.Random(4), 0
+    for _ in range(4000):
+        words = [b"w%d" % k for k in range(rng.randint(9, 30))]
+        chances = [rng.random() * rng.random() for _ in range(3)]
+        copy = []
+        for w in words:
+            copy += [] if rng.random() < chances[0] / 2 else [b"x"] if rng.random() < chances[1] / 2 else [w]
+            copy += [b"y"] * (rng.random() < chances[2])
+        if copy and decontaminate.local_alignment(words, copy)[0] >= 0.5:
+            at, grams = decontaminate.seeds(words, decontaminate.ITEM_SHAPES)
+            shared = np.isin(grams, decontaminate.seeds(copy, decontaminate.DOCUMENT_SHAPES)[1])
+            assert len({*at[shared].tolist()}) >= decontaminate.least_seeds(len(words))
+            scored += 1
+    assert scored > 1000
+
+
 def test_packing_is_an_exact_round_trip(docs, texts):
     path = tokenizer("byte_bpe_50k.json")
     library = load_tokenizer(tokenizer_text(path))
