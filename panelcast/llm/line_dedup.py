@@ -1,59 +1,39 @@
 """Removing text blocks that a document shares with an earlier one.
 
-Documents that have a line in common are aligned line by line like two versions of a file,
-by patience diff: lines that occur once on both sides anchor the alignment, and its common
-blocks are deleted from the later document.
+A block is a row of adjacent lines with enough words. Each is made up of stretches that have just
+enough words from their first line on, or back from their last, so a line is in a shared block
+exactly if such a stretch around it stands in an earlier document. That needs no comparison of
+whole documents: each stretch is looked up once, by its first holder, wherever it stands in
+either text. It deletes all that a line-by-line alignment with any earlier document would.
 
-A line that many documents share would link all of them with each other. It links each of
-them with its first holder only, which is enough to delete it from all others; rare and
-frequent lines are treated alike, and the links never outnumber the lines.
+Rare and frequent stretches are treated alike, and there are at most two for each line.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.common import SPACES, document_ref, stored
+from panelcast.llm.common import document_ref, in_groups, stored
 
 
-def common_blocks(here: list[int], there: list[int], words: list[int], min_words: int) -> list[int]:
-    """Positions ``here`` of the lines in the aligned blocks of two documents.
-
-    ``here[i]`` and ``there[i]`` are the places of the same line in both, each place once. The
-    longest sequence that rises on both sides is the alignment (patience sorting finds it);
-    neighbouring lines of it form blocks, and blocks of fewer than ``min_words`` words stay.
-    """
-    pairs = sorted(zip(here, there, words))
-    tops: list[int] = []  # the lowest last place of a rising sequence, by its length
-    ends: list[int] = []  # the pair that it ends with
-    before = []
-    for i, (_, place, _) in enumerate(pairs):
-        at = bisect_left(tops, place)
-        before.append(ends[at - 1] if at else -1)
-        tops[at : at + 1], ends[at : at + 1] = [place], [i]
-    aligned, i = [], ends[-1] if ends else -1
-    while i >= 0:
-        aligned.append(pairs[i])
-        i = before[i]
-    found, block, size = [], [], 0
-    for h, t, n in reversed(aligned):
-        if block and (h != block[-1] + 1 or t != last + 1):
-            found += block if size >= min_words else []
-            block, size = [], 0
-        block.append(h)
-        size, last = size + n, t
-    return found + (block if size >= min_words else [])
-
-
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def _aligned(shared: pd.Series, min_words: pd.Series) -> pd.Series:
-    return pd.Series([common_blocks(*zip(*((r["here"], r["there"], r["words"]) for r in rows)), least) for rows, least in zip(shared, min_words)])
+def stretches(text: str, min_words: int) -> list[tuple[list[int], bytes]]:
+    """The places and the text of the shortest stretches of ``min_words`` words that start or end
+    at each line. Lines without a word are passed over."""
+    lines = [(i, line) for i, x in enumerate(text.encode().split(b"\n")) if (line := x.strip())]
+    total = [0]  # words before each line
+    for _, line in lines:
+        total.append(total[-1] + len(line.split()))
+    least = max(1, min_words)
+    found = {(a, bisect_left(total, n + least)) for a, n in enumerate(total) if n + least <= total[-1]}
+    found |= {(bisect_right(total, n - least) - 1, b) for b, n in enumerate(total) if n >= least}
+    return [([i for i, _ in lines[a:b]], b"\n".join(line for _, line in lines[a:b])) for a, b in sorted(found)]
 
 
 @F.pandas_udf(T.StringType())
@@ -69,27 +49,33 @@ def shared_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id", te
     """``(doc, gone, sources)`` per document with deleted lines: its reference, the places of
     those lines (from 0) and how many earlier documents they came from.
 
-    Lines are split at newlines and compared exactly, without white space at their ends; the
-    second occurrence of a line in a document matches a second occurrence elsewhere. Lines
-    without a word never match.
+    Lines are split at newlines and compared exactly, without white space at their ends. Lines
+    without a word never match and do not part a block.
     """
-    lines = docs.select(document_ref(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("here", "line"))
-    line = F.btrim("line", F.lit(SPACES))
-    lines = lines.where(line != "").select(
-        "doc", "here", F.xxhash64(line).alias("line"), F.size(F.split(line, r"[\x20\x09-\x0D]+")).alias("words")
-    )
-    nth = Window.partitionBy("doc", "line").orderBy("here")
-    lines = stored(lines.distinct().withColumn("nth", F.row_number().over(nth)), "lines")
-    firsts = lines.groupBy("line", "nth").agg(F.min(F.struct("doc", "here")).alias("first"), F.count("*").alias("holders"))
+    source = docs.select(document_ref(id_col, text_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
+    schema = T.StructType([source.schema["doc"], T.StructField("places", T.ArrayType(T.IntegerType())), T.StructField("stretch", T.LongType())])
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
+
+        for batch in in_groups(batches):
+            rows, places, hashes = [], [], []
+            for row, text in enumerate(batch.column(1)):
+                for where, lines in stretches(text.as_py(), min_words):
+                    rows.append(row)
+                    places.append(where)
+                    hashes.append(xxh64_intdigest(lines) - (1 << 63))
+            columns = [pa.array(places, pa.list_(pa.int32())), pa.array(hashes, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int32())), *columns], names=schema.names)
+
+    found = stored(source.mapInArrow(hashed, schema), "stretches")
+    firsts = found.groupBy("stretch").agg(F.min("doc").alias("first"), F.count("*").alias("holders"))
     # Stored, so that both sides of the join come from a plain shuffle and Spark can split a
-    # very frequent line over several tasks.
-    firsts = stored(firsts.where("holders > 1").select("line", "nth", "first"), "first-lines")
-    links = lines.join(firsts, ["line", "nth"]).where("doc != first.doc")
-    pairs = links.groupBy("doc", F.col("first.doc").alias("source")).agg(
-        F.collect_list(F.struct("here", F.col("first.here").alias("there"), "words")).alias("shared")
-    )
-    gone = pairs.select("doc", _aligned("shared", F.lit(min_words)).alias("gone")).where(F.size("gone") > 0)
-    return gone.groupBy("doc").agg(F.flatten(F.collect_list("gone")).alias("gone"), F.count("*").alias("sources"))
+    # very frequent stretch over several tasks.
+    firsts = stored(firsts.where("holders > 1").select("stretch", "first"), "first-stretches")
+    gone = found.join(firsts, "stretch").where("doc != first").groupBy("doc")
+    gone = gone.agg(F.collect_list("places").alias("places"), F.collect_set("first").alias("sources"))
+    return gone.select("doc", F.array_distinct(F.flatten("places")).alias("gone"), F.size("sources").cast("long").alias("sources"))
 
 
 def drop_shared_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,7 +83,7 @@ def drop_shared_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id
     ``n_lines`` before, ``n_removed`` and ``n_sources``.
 
     Each shared block stays in the earliest document that has it, by id and then by text.
-    An exact copy keeps no line with a word. Null texts stay null with 0 lines, an empty text is one
+    An exact copy of ``min_words`` or more keeps no line with a word. Null texts stay null with 0 lines, an empty text is one
     line, rows equal in id and text are one document and treated alike, and an empty table
     gives no rows.
     """

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 from itertools import groupby
 
@@ -81,6 +82,35 @@ def test_license_phrases_and_edited_notices(spark):
     assert got == {1: [("mit", True, 1), ("mit", True, 4)], 2: [("mit", False, 0)], 3: [("gpl", True, 0)], 4: [], 5: [], 6: []}
 
 
+def common_blocks(here: list[int], there: list[int], words: list[int], min_words: int) -> list[int]:
+    """Patience diff: positions ``here`` of the lines in the aligned blocks of two documents.
+
+    ``here[i]`` and ``there[i]`` are the places of the same line in both, each place once. The
+    longest sequence that rises on both sides is the alignment (patience sorting finds it);
+    neighbouring lines of it form blocks, and blocks of fewer than ``min_words`` words stay.
+    """
+    pairs = sorted(zip(here, there, words))
+    tops: list[int] = []  # the lowest last place of a rising sequence, by its length
+    ends: list[int] = []  # the pair that it ends with
+    before = []
+    for i, (_, place, _) in enumerate(pairs):
+        at = bisect_left(tops, place)
+        before.append(ends[at - 1] if at else -1)
+        tops[at : at + 1], ends[at : at + 1] = [place], [i]
+    aligned, i = [], ends[-1] if ends else -1
+    while i >= 0:
+        aligned.append(pairs[i])
+        i = before[i]
+    found, block, size = [], [], 0
+    for h, t, n in reversed(aligned):
+        if block and (h != block[-1] + 1 or t != last + 1):
+            found += block if size >= min_words else []
+            block, size = [], 0
+        block.append(h)
+        size, last = size + n, t
+    return found + (block if size >= min_words else [])
+
+
 def test_line_dedup(spark):
     block = "one two three\nfour five six"
     rows = [(1, f"{block}\nseven"), (2, f"new line here\n{block}"), (3, f"four five six\nmore\none two three"), (4, block), (None, None), (5, ""), (6, "seven")]
@@ -90,7 +120,29 @@ def test_line_dedup(spark):
     for _ in range(200):  # the alignment is a longest rising one
         there = rng.sample(range(9), 9)
         best = max(len(s) for m in range(512) if (s := [there[i] for i in range(9) if m >> i & 1]) == sorted(s))
-        assert len(line_dedup.common_blocks([*range(9)], there, [1] * 9, 1)) == best
+        assert len(common_blocks([*range(9)], there, [1] * 9, 1)) == best
+
+
+def test_line_dedup_looks_at_every_earlier_document(spark):
+    p, q = "a long passage of seven words here", "another passage that has seven words too"
+    texts = [f"{p}\n{q}", q, f"{q}\n{p}", "one two", "three four", "x\none two\nthree four\nfive", "one two\n\nthree four\nfive\ny"]
+    rng = random.Random(8)
+    texts += ["\n".join(" ".join([f"line{rng.randrange(12)}"] * rng.randint(1, 2)) for _ in range(rng.randint(3, 14))) for _ in range(150)]
+    cut = line_dedup.drop_shared_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(5))
+    left = {r.doc_id: r.text for r in cut.collect()}
+    assert [left[i] for i in range(7)] == [texts[0], "", "", *texts[3:6], "\ny"]
+    split = [t.split("\n") for t in texts]
+    runs = lambda d: {(i, j): tuple(d[i:j]) for i in range(len(d)) for j in range(i + 1, len(d) + 1) if len(" ".join(d[i:j]).split()) >= 5}
+    seen = set()
+    for k, lines in enumerate(split[7:], 7):
+        mine = runs(lines)
+        gone = {i for (a, b), run in mine.items() if run in seen for i in range(a, b)}
+        assert left[k] == "\n".join(x for i, x in enumerate(lines) if i not in gone)
+        seen |= {*mine.values()}
+        for other in split[7:k]:  # no alignment with any earlier document deletes more
+            once = [x for x in {*lines} & {*other} if lines.count(x) == other.count(x) == 1]
+            both = [[*map(lines.index, once)], [*map(other.index, once)], [len(x.split()) for x in once]]
+            assert gone >= {*common_blocks(*both, 5)}
 
 
 def test_simhash_groups(docs, texts):
