@@ -8,17 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.conversation_repair import repair_conversations, text_digests, turns_text
 from panelcast.llm.decontaminate import contaminated
 from panelcast.llm.license_scan import scan_licenses
 from panelcast.llm.line_dedup import drop_shared_lines
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.quality import fit_quality, with_quality
 from panelcast.llm.quality_rules import apply_rules
+from panelcast.llm.ranked_search import search_documents
 from panelcast.llm.simhash import near_duplicates
 from panelcast.llm.suffix_dedup import drop_repeated_strings
 from panelcast.llm.pretokens import tokenizer_path
 from panelcast.llm.token_counts import document_tokens
 from panelcast.llm.toxicity import fit_toxicity, with_toxicity
+from panelcast.llm.word_codec import encode_and_decode
 from panelcast.sources.tables import read_table
 
 
@@ -99,3 +102,35 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of every document without the 200-byte strings that occur twice."""
     cut = drop_repeated_strings(read_table(spark, sf_dir, "documents"), length=200)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_and_decoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    texts = encode_and_decode(read_table(spark, sf_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return texts.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each test item best."""
+    return search_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def repaired_conversations(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of each conversation in ``ids``;
+    those without a turn in ``turns`` have no faults and no text."""
+    short, long = repair_conversations(turns)
+    short = short.select("conversation", "report.*", F.sha2(turns_text(F.col("turns")), 256).alias("sha256"))
+    reports = long.where("report is not null").select("conversation", "report.*")
+    found = short.unionByName(reports.join(text_digests(long), "conversation", "left"))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return ids.distinct().join(found, F.col("conv_id") == F.col("conversation"), "left").select(
+        "conv_id",
+        *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
