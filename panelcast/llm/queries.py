@@ -21,7 +21,7 @@ from panelcast.llm.suffix_dedup import drop_repeated_strings
 from panelcast.llm.pretokens import tokenizer_path
 from panelcast.llm.token_counts import document_tokens
 from panelcast.llm.toxicity import fit_toxicity, with_toxicity
-from panelcast.llm.word_codec import encode_and_decode
+from panelcast.llm.word_codec import decode, encode
 from panelcast.sources.tables import read_table
 
 
@@ -106,8 +106,8 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_and_decoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    texts = encode_and_decode(read_table(spark, sf_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
-    return texts.select(
+    tokenizer = tokenizer_path("word_bpe_49k.json")
+    return decode(encode(read_table(spark, sf_dir, "documents"), tokenizer), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

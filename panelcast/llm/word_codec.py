@@ -1,48 +1,66 @@
 """Encoding texts into token ids, and ids back into text, through one table of distinct words.
 
-Tokens never cross white space, so the ids of a text are the ids of its words in a row. A
-corpus repeats its words, and each distinct one is encoded once. Texts are kept in blocks: a
-block has the list of its distinct words and, for each text, the places of its words in that
-list. Only the lists are joined with the table, so a frequent word costs one row per block.
+Tokens never cross white space, so the ids of a text are the ids of its words in a row. A corpus
+repeats its words, and each distinct one is encoded once. Texts are kept in blocks, as places in
+the block's list of distinct words. Only these lists are shuffled, dealt into buckets by word:
+the task with a bucket meets all words in it, and sends their ids back in the same order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.llm.common import stored
 from panelcast.llm.pretokens import load_tokenizer, tokenizer_text
 
+# Packed lists are compressed; their sizes stand beside them.
+PACKED = {"data": pa.binary(), "size": pa.int64()}
+PACKED_DDL = "struct<data: binary, size: long>"
 
-def text_blocks(docs: DataFrame, block_bytes: int, id_col: str, text_col: str) -> DataFrame:
-    """``(block, ids, lengths, words, places)``: the documents of each block with their number of
-    words, its distinct words, and where each word of the texts stands among them.
 
-    A block ends with the text that brings it to ``block_bytes``. ``places`` are unsigned 32-bit
-    integers, compressed.
+def packed(data: bytes) -> dict:
+    return {"data": pa.compress(data, codec="zstd", asbytes=True), "size": len(data)}
+
+
+def unpacked(value: dict) -> bytes:
+    return pa.decompress(value["data"], value["size"], codec="zstd", asbytes=True) if value["size"] else b""
+
+
+def text_blocks(docs: DataFrame, buckets: int, block_bytes: int, id_col: str, text_col: str) -> DataFrame:
+    """``(block, ids, lengths, places, lists)``: the documents of each block, their numbers of words,
+    the place of each word among the block's distinct ones, and those, as a list for each bucket.
+
+    A block ends with the text that brings it to ``block_bytes``.
     """
-    fields = {"block": T.LongType(), "ids": T.ArrayType(docs.schema[id_col].dataType), "lengths": T.ArrayType(T.IntegerType()),
-              "words": T.ArrayType(T.BinaryType()), "places": T.BinaryType(), "n_places": T.LongType()}
-    schema = T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+    kind = docs.schema[id_col].dataType.simpleString()
+    ddl = f"block long, ids array<{kind}>, lengths array<int>, places {PACKED_DDL}, lists array<struct<bucket: int, words: {PACKED_DDL}>>"
     source = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
+    lists_type = pa.list_(pa.struct({"bucket": pa.int32(), "words": pa.struct(PACKED)}))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         ids, lengths, words, places, size, id_type = [], [], {}, [], 0, None
 
         def block() -> pa.RecordBatch:
-            packed = pa.compress(np.concatenate(places).tobytes(), codec="zstd", asbytes=True)
-            row = [number, ids, lengths, list(words), packed, sum(lengths)]
-            kinds = [pa.int64(), pa.list_(id_type), pa.list_(pa.int32()), pa.list_(pa.binary()), pa.binary(), pa.int64()]
-            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=list(fields))
+            listed = list(words)
+            bucket = np.fromiter((crc32(w) % buckets for w in listed), np.int32, len(listed))
+            order = np.argsort(bucket, kind="stable")
+            place = np.empty(len(listed), np.uint32)
+            place[order] = np.arange(len(listed))
+            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist() + [len(listed)]
+            lists = [{"bucket": int(bucket[order[a]]), "words": packed(b" ".join([listed[i] for i in order[a:b]]))} for a, b in zip(cuts, cuts[1:])]
+            columns = [[number], [ids], [lengths], [packed(place[np.concatenate(places)].tobytes())], [lists]]
+            kinds = [pa.int64(), pa.list_(id_type), pa.list_(pa.int32()), pa.struct(PACKED), lists_type]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["block", "ids", "lengths", "places", "lists"])
 
         for batch in batches:
             id_type = batch.column(0).type
@@ -59,89 +77,105 @@ def text_blocks(docs: DataFrame, block_bytes: int, id_col: str, text_col: str) -
         if ids:
             yield block()
 
-    return source.mapInArrow(blocks, schema)
-
-
-def encoded(words: Column, tokenizer: str) -> Column:
-    """The ids of each word, as the tokenizers library encodes it without added tokens."""
+    return source.mapInArrow(blocks, ddl)
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(batch: pd.Series) -> pd.Series:
-        texts = [bytes(w).decode(errors="replace") for w in batch]
-        return pd.Series([e.ids for e in load_tokenizer(tokenizer).encode_batch(texts, add_special_tokens=False)], dtype=object)
 
-    return encode(words)
-
-
-def vocabulary(spark: SparkSession, tokenizer: str) -> DataFrame:
-    """``(id, piece)`` of every token, added ones included: as many rows as the tokenizer has ids."""
-    pieces = load_tokenizer(tokenizer).get_vocab(with_added_tokens=True)
-    return spark.createDataFrame(pd.DataFrame({"id": np.array([*pieces.values()], np.int32), "piece": [*pieces]}))
-
-
-def decoded(sequences: DataFrame, tokenizer: str, key: str) -> DataFrame:
-    """``sequences`` (a unique ``key`` and ``ids``) with ``pieces``: the text of their tokens, with
-    blanks between them. An empty list gives an empty text."""
-    tokens = sequences.select(key, "ids", F.posexplode_outer("ids").alias("place", "id"))
-    known = tokens.join(F.broadcast(vocabulary(sequences.sparkSession, tokenizer)), "id", "left")
-    placed = F.collect_list(F.when(F.col("piece").isNotNull(), F.struct("place", "piece")))
-    found = known.groupBy(key).agg(F.first("ids").alias("ids"), F.array_sort(placed).alias("placed"))
-    return found.select(key, "ids", F.array_join("placed.piece", " ").alias("pieces"))
+def encoded_lists(lists: DataFrame, tokenizer: str) -> DataFrame:
+    """``(block, bucket, tokens, counts)``: the ids of all words of each list, and how many each
+    word has. Lists of a bucket meet in one task, which encodes each distinct word once."""
+    source = lists.select("block", "bucket", "words").repartition("bucket").sortWithinPartitions("bucket")
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, table, current = load_tokenizer(tokenizer), {}, None
+        for batch in batches:
+            tokens, counts = [], []
+            for bucket, words in zip(batch.column(1).to_pylist(), batch.column(2)):
+                if bucket != current:
+                    table, current = {}, bucket
+                words = unpacked(words.as_py()).split(b" ")
+                new = [w for w in words if w not in table]
+                for word, found in zip(new, encoder.encode_batch([w.decode() for w in new], add_special_tokens=False)):
+                    table[word] = np.array(found.ids, np.uint32).tobytes()
+                ids = [table[w] for w in words]
+                tokens.append(packed(b"".join(ids)))
+                counts.append(packed(np.array([len(i) // 4 for i in ids], np.uint32).tobytes()))
+            columns = [*batch.columns[:2], pa.array(tokens, pa.struct(PACKED)), pa.array(counts, pa.struct(PACKED))]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "bucket", "tokens", "counts"])
+
+    return source.mapInArrow(encode, f"block long, bucket int, tokens {PACKED_DDL}, counts {PACKED_DDL}")
+
+
+def pieces_of(tokenizer: str) -> pa.Array:
+    """The piece of every id, added tokens included: as many as the tokenizer has ids."""
+    ids = load_tokenizer(tokenizer).get_vocab(with_added_tokens=True)
+    pieces: list[str | None] = [None] * (max(ids.values()) + 1)
+    for piece, number in ids.items():
+        pieces[number] = piece
+    return pa.array(pieces, pa.string())
+
+
+def decode(sequences: DataFrame, tokenizer_path: str, ids_col: str = "ids", out: str = "decoded") -> DataFrame:
+    """``sequences`` with the text of the token ids in ``ids_col``: their pieces with blanks between
+    them. Ids are joined with the vocabulary batch by batch, as it is small. An empty list gives
+    an empty text, a null a null, an unknown id an error."""
+    tokenizer = tokenizer_text(tokenizer_path)
+    schema = T.StructType([*sequences.schema.fields, T.StructField(out, T.StringType())])
+    place = sequences.columns.index(ids_col)
 
-def encode_and_decode(
-    docs: DataFrame, tokenizer_path: str, block_bytes: int = 16 << 20, id_col: str = "doc_id", text_col: str = "text"
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pieces_of(tokenizer)
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                ids = part.column(place)
+                lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+                offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+                texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(ids.flatten())), " ")
+                texts = pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), texts)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=schema.names)
+
+    return sequences.mapInArrow(decoded, schema)
+
+
+def encode(
+    docs: DataFrame,
+    tokenizer_path: str,
+    buckets: int | None = None,
+    block_bytes: int = 16 << 20,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """One row per input row: its id, ``ids`` (the tokens of its whole text) and ``decoded``,
-    the text that they decode to, with special tokens.
+    """One row per input row: its id and ``ids``, the tokens of its whole text.
 
-    The tokenizer must never join characters across white space, and must decode by putting
-    blanks between tokens, like ``word_bpe_49k.json``. Null texts count as empty and have no
-    tokens, repeated rows are encoded each, an empty table gives no rows.
+    The tokenizer must never join characters across white space, like ``word_bpe_49k.json``.
+    ``buckets`` spreads the distinct words, by default over as many as the session has shuffle
+    partitions. Null texts count as empty and have no tokens, repeated rows are encoded each, an
+    empty table gives no rows.
     """
     tokenizer = tokenizer_text(tokenizer_path)
-    blocks = stored(text_blocks(docs, block_bytes, id_col, text_col), "text-blocks")
-    listed = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    table = listed.select("word").distinct()
-    table = decoded(table.select("word", encoded(F.col("word"), tokenizer).alias("ids")), tokenizer, "word")
-    entry = F.struct("place", "ids", "pieces")
-    lists = listed.join(table, "word").groupBy("block").agg(F.collect_list(entry).alias("entries"))
-    joined = blocks.drop("words").join(lists, "block", "left")
-    columns = ["ids", "lengths", "places", "n_places", "entries.place", "entries.ids", "entries.pieces"]
-    source = joined.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(columns)))
-    schema = T.StructType([docs.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = stored(text_blocks(docs, buckets, block_bytes, id_col, text_col), "text-blocks")
+    lists = encoded_lists(blocks.select("block", F.explode("lists").alias("list")).select("block", "list.*"), tokenizer)
+    entries = lists.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "tokens", "counts"))).alias("entries"))
+    source = blocks.drop("lists").join(entries, "block", "left").select("ids", "lengths", "places", "entries.tokens", "entries.counts")
+    schema = T.StructType([docs.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = lambda parts: np.frombuffer(b"".join(map(unpacked, parts or ())), np.uint32)
         for batch in batches:
             for row in range(len(batch)):
-                yield from assembled(*(batch.column(i).slice(row, 1) for i in range(len(columns))))
-
-    def assembled(docs_of, lengths, places, n_places, entry_places, entry_ids, entry_pieces) -> Iterator[pa.RecordBatch]:
-        lengths, n = lengths.flatten().to_numpy(), n_places[0].as_py()
-        words = np.frombuffer(pa.decompress(places[0].as_py(), 4 * n, "zstd"), np.uint32)
-        order = np.argsort(entry_places.flatten().to_numpy())  # where each listed word is among the entries
-        lists = entry_ids.flatten()
-        starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        flat = lists.flatten().to_numpy()
-        pieces = entry_pieces.flatten().to_pylist()
-        pieces = [pieces[i] for i in order]
-        at = 0
-        ends = np.cumsum(lengths)
-        for first in range(0, len(lengths), 256):
-            last = min(first + 256, len(lengths))
-            part = words[at : ends[last - 1]]
-            entries = order[part]
-            sizes = starts[entries + 1] - starts[entries] if n else np.zeros(0, np.int64)
-            before = np.concatenate([[0], np.cumsum(sizes)])
-            ids = flat[np.repeat(starts[entries] - before[:-1], sizes) + np.arange(before[-1])] if n else flat[:0]
-            cuts = np.concatenate([[0], ends[first:last] - at])
-            decoded_texts = [" ".join(p for w in part[a:b].tolist() if (p := pieces[w])) for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [docs_of.flatten().slice(first, last - first),
-                 pa.ListArray.from_arrays(pa.array(before[cuts], pa.int32()), pa.array(ids, pa.int32())),
-                 pa.array(decoded_texts, pa.string())],
-                names=schema.names,
-            )
-            at = ends[last - 1]
+                docs_of, lengths = (batch.column(i).slice(row, 1).flatten() for i in (0, 1))
+                places, tokens, counts = numbers([batch.column(2)[row].as_py()]), *(numbers(batch.column(i)[row].as_py()) for i in (3, 4))
+                starts = np.cumsum(counts, dtype=np.int64) - counts
+                ends = np.concatenate([[0], np.cumsum(lengths.to_numpy(), dtype=np.int64)])
+                for first in range(0, len(docs_of), 256):
+                    last = min(first + 256, len(docs_of))
+                    words = places[ends[first] : ends[last]]
+                    sizes = counts[words]
+                    before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+                    ids = tokens[np.repeat(starts[words] - before[:-1], sizes) + np.arange(before[-1])]
+                    offsets = pa.array(before[ends[first : last + 1] - ends[first]], pa.int32())
+                    found = pa.ListArray.from_arrays(offsets, pa.array(ids.view(np.int32)))
+                    yield pa.RecordBatch.from_arrays([docs_of.slice(first, last - first), found], names=schema.names)
 
     return source.mapInArrow(texts, schema)
