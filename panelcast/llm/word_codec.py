@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.common import stored
 from panelcast.llm.pretokens import load_tokenizer, tokenizer_text
+from panelcast.sources.tables import fresh_path
 
 # Packed lists are compressed; their sizes stand beside them.
 PACKED = {"data": pa.binary(), "size": pa.int64()}
@@ -51,11 +51,11 @@ def text_blocks(docs: DataFrame, buckets: int, block_bytes: int, id_col: str, te
         ids, lengths, words, places, size, id_type = [], [], {}, [], 0, None
 
         def block() -> pa.RecordBatch:
-            listed = list(words)
+            listed = sorted(words)  # neighbours alike compress well
             bucket = np.fromiter((crc32(w) % buckets for w in listed), np.int32, len(listed))
             order = np.argsort(bucket, kind="stable")
             place = np.empty(len(listed), np.uint32)
-            place[order] = np.arange(len(listed))
+            place[np.fromiter(map(words.__getitem__, listed), np.int64, len(listed))[order]] = np.arange(len(listed))
             cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist() + [len(listed)]
             lists = [{"bucket": int(bucket[order[a]]), "words": packed(b" ".join([listed[i] for i in order[a:b]]))} for a, b in zip(cuts, cuts[1:])]
             columns = [[number], [ids], [lengths], [packed(place[np.concatenate(places)].tobytes())], [lists]]
@@ -80,6 +80,17 @@ def text_blocks(docs: DataFrame, buckets: int, block_bytes: int, id_col: str, te
     return source.mapInArrow(blocks, ddl)
 
 
+def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """``df`` written once as a table in buckets of ``key``: joins on it then shuffle only the other
+    side. The files lie in the shared folder, and the table stays in the session's catalog."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    table = "".join(c if c.isalnum() else "_" for c in path.rsplit("/", 1)[-1])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.option("path", path).bucketBy(buckets, key).saveAsTable(table)
+    return spark.table(table)
+
+
 def encoded_lists(lists: DataFrame, tokenizer: str) -> DataFrame:
     """``(block, bucket, tokens, counts)``: the ids of all words of each list, and how many each
     word has. Lists of a bucket meet in one task, which encodes each distinct word once."""
@@ -154,7 +165,7 @@ def encode(
     """
     tokenizer = tokenizer_text(tokenizer_path)
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(text_blocks(docs, buckets, block_bytes, id_col, text_col), "text-blocks")
+    blocks = bucketed(text_blocks(docs, buckets, block_bytes, id_col, text_col), "text_blocks", "block")
     lists = encoded_lists(blocks.select("block", F.explode("lists").alias("list")).select("block", "list.*"), tokenizer)
     entries = lists.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "tokens", "counts"))).alias("entries"))
     source = blocks.drop("lists").join(entries, "block", "left").select("ids", "lengths", "places", "entries.tokens", "entries.counts")
