@@ -148,3 +148,28 @@ def pacf(acf_rows: DataFrame, keys) -> DataFrame:
     )
     out = grouped.select(*keys, F.posexplode(_durbin_levinson_batch("_r")).alias("_i", "pacf"))
     return out.select(*keys, (F.col("_i") + 1).cast("int").alias("lag"), "pacf")
+
+
+def monthly_slices(p: DataFrame, days: int, first: str, last: str) -> DataFrame:
+    """Each row once for every ``cutoff`` (a month's first day from ``first`` to ``last``) that
+    follows its date by at most ``days``."""
+    month = F.expr("INTERVAL 1 MONTH")
+    after = F.add_months(F.trunc("ds", "month"), 1).cast("date")
+    until = F.greatest(after, F.trunc(F.date_add("ds", days), "month"))
+    out = p.withColumn("cutoff", F.explode(F.sequence(after, until, month)))
+    within = F.col("cutoff").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return out.where(within & (F.col("cutoff") <= F.date_add("ds", days)))
+
+
+def best_of(errors: DataFrame, models: list[str], keep: list[str], tolerance: float = 1e-6) -> DataFrame:
+    """``(keep, model, mse, best)`` from one error column per model; nulls give no row.
+
+    Errors below ``tolerance`` count as 0. ``best`` marks the first model whose error is within
+    ``tolerance``, absolute or relative, of the lowest.
+    """
+    value = {m: F.when(F.col(m) >= tolerance, F.col(m)).when(F.col(m).isNotNull(), 0.0) for m in models}
+    lowest = F.least(*value.values()) if len(models) > 1 else value[models[0]]
+    near = lowest + F.greatest(F.lit(tolerance), lowest * tolerance)
+    first = F.coalesce(*[F.when(v <= near, F.lit(m)) for m, v in value.items()])
+    rows = F.array(*[F.struct(F.lit(m).alias("model"), v.alias("mse"), (first == m).alias("best")) for m, v in value.items()])
+    return errors.select(*keep, F.inline(rows)).where(F.col("mse").isNotNull())

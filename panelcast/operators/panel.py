@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.sources.tables import fresh_path
+
 
 def _keys(keys: str | Sequence[str] | None) -> list[str]:
     if keys is None:
@@ -98,12 +100,13 @@ def distinct_keys(df: DataFrame, keys, order_by: str = "ds", limit: int | None =
     With ``limit`` only the first ``limit`` series are ranked: a distributed
     top-n (each task keeps its best ``limit`` keys) feeds the final ranking,
     so no task ever holds more than ``limit`` keys per partition. Without it,
-    every key is ranked by one global window over the key table.
+    the key table is sorted and numbered in parallel (:func:`number_rows`).
     """
     keys = _keys(keys)
     firsts = df.groupBy(*keys).agg(F.min(order_by).alias("first_ds"))
-    if limit is not None:
-        firsts = firsts.orderBy("first_ds", *keys).limit(limit)
+    if limit is None:
+        return number_rows(firsts, ["first_ds", *keys], "rank").withColumn("rank", F.col("rank").cast("int"))
+    firsts = firsts.orderBy("first_ds", *keys).limit(limit)
     w = Window.orderBy("first_ds", *keys)
     return firsts.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -121,6 +124,23 @@ def sort_panel(df: DataFrame, keys, date: str = "ds") -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(k) for k in _keys(keys)], F.asc_nulls_last(date))
 
 
+def number_rows(df: DataFrame, order: Sequence, out: str = "line") -> DataFrame:
+    """``df`` with the place of each row in the given order, from 1.
+
+    The rows are sorted in ranges and written to the shared folder with their place in their
+    range; the ranges' sizes then give what to add to it. No task sees all rows.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "numbered-rows")
+    df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_range").agg(F.count("*").alias("_n"))  # one row per range
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1
+    return rows.join(F.broadcast(offsets), "_range").select(*df.columns, place.alias(out))
+
+
 def sum_by_date(df: DataFrame, date: str, measures: Sequence[str]) -> DataFrame:
     """Daily totals of the named measures over all places; an all-null day is 0."""
     return df.groupBy(F.col(date).alias("ds")).agg(
@@ -141,6 +161,17 @@ def _calendar_between(lo: Column, hi: Column) -> Column:
     return F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")))
 
 
+def _fill_to_next(p: DataFrame, keys: list[str], fill: float | None) -> DataFrame:
+    """Every series on all days from its first to its last date, from one window."""
+    last_day = F.coalesce(F.date_sub(F.lead("ds").over(Window.partitionBy(*keys).orderBy("ds")), 1), F.col("ds"))
+    days = p.withColumn("_last", last_day).withColumn("_day", _calendar_between(F.col("ds"), F.col("_last")))
+    filled = F.col("_day") > F.col("ds")
+    others = [F.when(~filled, F.col(c)).alias(c) for c in p.columns if c not in (*keys, "ds", "y")]
+    y = F.col("y") if fill is None else F.coalesce(F.col("y"), F.lit(float(fill)))
+    gap = F.lit(None if fill is None else float(fill)).cast("double")
+    return days.select(*keys, F.col("_day").alias("ds"), F.when(filled, gap).otherwise(y).alias("y"), *others, filled.alias("filled"))
+
+
 def densify(p: DataFrame, keys, fill: float | None = 0.0, calendar: str = "observed") -> DataFrame:
     """Give every series every date of a calendar; holes get ``fill``.
 
@@ -150,24 +181,23 @@ def densify(p: DataFrame, keys, fill: float | None = 0.0, calendar: str = "obser
       * ``daily``: every day from the panel's first to last date;
       * ``series``: every day from each series' own first to last date.
 
-    The output carries ``filled`` (true on added rows). Each series' dates are
-    generated with ``sequence`` on its own row, so no key table is crossed
-    with a date table; observed dates are kept by a semi join against the
-    distinct date list, whose size is bounded by the time span.
+    The output carries ``filled`` (true on added rows). With ``series``, each
+    row gives the days up to the next one, so the input is read once. Otherwise
+    each series' dates are generated with ``sequence`` on its own row, so no
+    key table is crossed with a date table; observed dates are kept by a semi
+    join against the distinct date list, whose size is bounded by the time span.
     """
     keys = _keys(keys)
     if calendar == "series":
-        bounds = p.groupBy(*keys).agg(F.min("ds").alias("_lo"), F.max("ds").alias("_hi"))
-        grid = bounds.select(*keys, _calendar_between(F.col("_lo"), F.col("_hi")).alias("ds"))
-    else:
-        lo = p.select(F.min("ds")).scalar()
-        hi = p.select(F.max("ds")).scalar()
-        series = p.select(*keys).distinct() if keys else p.sparkSession.range(1).select()
-        grid = series.select(*keys, _calendar_between(lo, hi).alias("ds"))
-        if calendar == "observed":
-            grid = grid.join(p.select("ds").distinct(), "ds", "left_semi")
-        elif calendar != "daily":
-            raise ValueError(f"unknown calendar {calendar!r}")
+        return _fill_to_next(p, keys, fill)
+    lo = p.select(F.min("ds")).scalar()
+    hi = p.select(F.max("ds")).scalar()
+    series = p.select(*keys).distinct() if keys else p.sparkSession.range(1).select()
+    grid = series.select(*keys, _calendar_between(lo, hi).alias("ds"))
+    if calendar == "observed":
+        grid = grid.join(p.select("ds").distinct(), "ds", "left_semi")
+    elif calendar != "daily":
+        raise ValueError(f"unknown calendar {calendar!r}")
     joined = grid.join(p.withColumn("_seen", F.lit(True)), [*keys, "ds"], "left")
     y = F.col("y") if fill is None else F.coalesce(F.col("y"), F.lit(float(fill)))
     others = [c for c in p.columns if c not in (*keys, "ds", "y")]

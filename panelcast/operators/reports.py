@@ -112,6 +112,8 @@ def merge_into_table(table_path: str, batch: DataFrame) -> DataFrame:
     reduced = _with_month(current_reports(batch)).persist()
     try:
         months = [r[0] for r in reduced.select(MONTH).distinct().collect()]
+        if not months:
+            return read_report_table(spark, table_path)
         base = _with_month(read_report_table(spark, table_path, months))
         merged = latest_version(base.unionByName(reduced), REPORT_KEY, ["loaded_at", "report_id"])
         from panelcast.sources import store

@@ -29,7 +29,7 @@ def province_panel_load(spark: SparkSession, root: str) -> DataFrame:
     and return the stored panel."""
     classified = classified_feed(spark, root).persist()
     try:
-        tag = input_tag(root)
+        tag = input_tag(spark, root, "province_daily", "provinces")
         store.write_table(feed.quarantine(classified), work_path(spark, "province_feed_quarantine", tag))
         filled = panel.densify_zero_fill(feed.panel_mean(classified), STATE, 0.0, "observed")
         path = work_path(spark, "province_panel", tag)
@@ -45,7 +45,7 @@ PROVINCE_PANEL_LOAD_SQL = "WITH " + FILLED_CTE + "\nSELECT state, ds, y FROM z"
 def province_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Store every rejected feed row, as given, with the first reason it
     fails, beside the panel, and return the stored rows."""
-    path = work_path(spark, "province_feed_quarantine", input_tag(root))
+    path = work_path(spark, "province_feed_quarantine", input_tag(spark, root, "province_daily", "provinces"))
     store.write_table(feed.quarantine(classified_feed(spark, root)), path)
     return store.read_table(spark, path)
 

@@ -11,6 +11,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The province feed as it arrives from a schema-less CSV: every value column is text.
@@ -90,21 +91,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "panelcast", *parts])
 
 
-def input_tag(root: str) -> str:
-    """A short stable name for an input folder, so that results computed from
-    different inputs are stored apart."""
-    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+def input_tag(spark: SparkSession, root: str, *tables: str) -> str:
+    """A short name for the present state of some input tables.
+
+    It follows from the path, size and time of their files, so results stored under it are
+    found only as long as the input they were computed from is unchanged.
+    """
+    paths = [table_path(root, name) for name in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    state = F.xxhash64("path", "length", F.col("modificationTime").cast("double")).cast("decimal(20, 0)")
+    found = files.select(F.sum(state), F.count("*")).first()
+    return hashlib.sha1(f"{root.rstrip('/')} {found}".encode()).hexdigest()[:12]
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder (one per call)."""
     return work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so that a lost executor
-    does not recompute the whole upstream plan (reliable, not local)."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)

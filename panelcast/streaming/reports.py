@@ -114,3 +114,17 @@ def daily_load_counts(versions: DataFrame) -> DataFrame:
 
 def report_version_table(spark: SparkSession, table_path: str) -> DataFrame:
     return store.read_partitions(spark, table_path, "_month", VERSION_SCHEMA)
+
+
+# ------------------------------------------------------------ forecasts beside reports
+
+
+def compare_with_forecasts(forecasts: DataFrame, current: DataFrame) -> DataFrame:
+    """Each forecast day with its current report: ``actual``, ``error`` and whether that lies
+    ``outside`` three times the fit's ``spread`` (0.5 at least); nulls without a report."""
+    actuals = current.select("province", "county", F.col("report_date").alias("ds"), F.col("cases").alias("actual"))
+    out = forecasts.join(actuals, ["province", "county", "ds"], "left")
+    error = F.col("actual") - F.col("forecast")
+    error = F.when(F.abs(error) < 1e-6, 0.0).otherwise(error)
+    outside = F.abs(error) > F.greatest(3 * F.col("spread"), F.lit(0.5))
+    return out.select("province", "county", "step", "ds", "forecast", "actual", error.alias("error"), outside.alias("outside"))
