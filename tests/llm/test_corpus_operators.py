@@ -145,6 +145,20 @@ def test_line_dedup_looks_at_every_earlier_document(spark):
             assert gone >= {*common_blocks(*both, 5)}
 
 
+def test_alignments_of_stretches():
+    assert line_dedup.alignments([0, 1, 2, 3], [5, 6, 0, 1]) == [[0, 1], [2, 3]]
+    # Two lines moved to the front: two blocks with one partner. The other one shares nothing more.
+    assert line_dedup.shared_blocks([7, 7, 7, 8], [2, 2, 2, 9], [5, 6, 0, 3], [[0], [1], [3, 4], [1]]) == ([0, 1, 3, 4], 1, 2)
+    rng = random.Random(9)
+    for _ in range(200):
+        there = rng.sample(range(20), 12)
+        dealt = line_dedup.alignments([*range(12)], there)
+        assert sorted(sum(dealt, [])) == [*range(12)]
+        assert all([there[i] for i in part] == sorted(there[i] for i in part) for part in dealt)
+        falling = max(len(s) for m in range(1 << 12) if (s := [there[i] for i in range(12) if m >> i & 1]) == sorted(s, reverse=True)) if _ < 5 else 0
+        assert len(dealt) >= falling and (_ >= 5 or len(dealt) == falling)
+
+
 def test_simhash_groups(docs, texts):
     from xxhash import xxh64_intdigest
 
