@@ -82,6 +82,17 @@ def test_license_phrases_and_edited_notices(spark):
     assert got == {1: [("mit", True, 1), ("mit", True, 4)], 2: [("mit", False, 0)], 3: [("gpl", True, 0)], 4: [], 5: [], 6: []}
 
 
+def test_each_licence_gets_its_own_label(spark):
+    long = "one of the notices that is much longer than most others " + " ".join(f"word{i}" for i in range(150))
+    notices = [*license_scan.PHRASES, *license_scan.NOTICES, license_scan.Notice("long", long)]
+    rows = [(i, f"some words before. {n.text}, and after it") for i, n in enumerate(notices)]
+    rows.append((100, "\n".join(n.text + " . - next file" for n in notices)))
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    got = {r.doc_id: {f.label for f in r.found} for r in found}
+    assert got == {i: {n.label} for i, n in enumerate(notices)} | {100: {n.label for n in notices}}
+    assert all(f.share == 1 for r in found for f in r.found)
+
+
 def common_blocks(here: list[int], there: list[int], words: list[int], min_words: int) -> list[int]:
     """Patience diff: positions ``here`` of the lines in the aligned blocks of two documents.
 
