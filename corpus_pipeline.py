@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import ship_to_executors
-from panelcast.llm.common import SPACES, stored
+from panelcast.llm.common import SPACES, new_name, stored
 from panelcast.llm.decontaminate import drop_contaminated
 from panelcast.llm.line_dedup import drop_shared_lines
 from panelcast.llm.packing import pack_documents
@@ -26,15 +26,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Documents that the quality classifier accepts, after training on the labelled ones."""
     ship_to_executors(spark)
     model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return with_quality(docs, model, out="quality score").where(F.col("quality score") >= LEAST_QUALITY).drop("quality score")
+    score = new_name(docs, "quality_score")
+    return with_quality(docs, model, out=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the blocks that an earlier one has; those with nothing else go."""
     ship_to_executors(spark)
-    cut = drop_shared_lines(docs)
-    left = (F.col("line_dedup.n_removed") == 0) | (F.btrim("text", F.lit(SPACES)) != "")
-    return cut.where(left).drop("line_dedup").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    report = new_name(docs, "line_dedup")
+    cut = drop_shared_lines(docs, out=report)
+    left = (F.col(report)["n_removed"] == 0) | (F.btrim("text", F.lit(SPACES)) != "")
+    return cut.where(left).drop(report).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
