@@ -65,6 +65,17 @@ def match_names(requests: DataFrame, names: DataFrame, key: str) -> DataFrame:
     return exact.unionByName(loose.withColumn("normalised", F.lit(True)))
 
 
+def answers(requests: DataFrame, overlay: DataFrame, key: str, request_id: str = "request_id", salts: int = 16) -> DataFrame:
+    """Each request with all overlay rows of the series that it names.
+
+    Most requests may name one series. Its rows are dealt ``salts`` times, each time for a part
+    of the requests, so that no task gives most of the answers.
+    """
+    dealt = overlay.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salt = F.pmod(F.xxhash64(request_id), F.lit(salts)).cast("int")
+    return requests.withColumn("_salt", salt).join(dealt, [key, "_salt"]).drop("_salt")
+
+
 def lookup_series(overlay: DataFrame, keys, names=None, kinds=OVERLAY_KINDS) -> DataFrame:
     """Overlay rows of the series that have every kind; ``names`` (exact key
     text) narrows the result and an unknown name gives no rows."""

@@ -7,8 +7,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.operators import evaluate, growth, panel
+from panelcast.operators import evaluate, growth, overlay, panel
 from panelcast.plans import arima_jobs, forecast_store, streaming_jobs
 from panelcast.plans.backtest_jobs import rolling_backtest
 from panelcast.sources import store
@@ -19,6 +20,21 @@ from tests.compare import assert_same_rows
 DAY = dt.date(2021, 1, 1)
 
 
+def test_requests_for_one_series_are_spread(spark):
+    requests = spark.createDataFrame([(i, "a" if i % 10 else "b") for i in range(500)], "request_id long, state string")
+    lines = spark.createDataFrame([(k, v) for k in "abc" for v in range(4)], "state string, value int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        got = overlay.answers(requests, lines, "state")
+        tasks = got.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert got.count() == got.distinct().count() == 2000
+    assert max(r["count"] for r in tasks) < 1000
+
+
 def test_texts_survive_csv(spark, tmp_path):
     texts = [None, "", " a ", 'q"x",\\', "two\nlines", "#c", "é", "\\", '"', '""', "\t"]
     df = spark.createDataFrame([*enumerate(texts)], "i int, t string")
