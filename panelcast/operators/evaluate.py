@@ -161,6 +161,13 @@ def monthly_slices(p: DataFrame, days: int, first: str, last: str) -> DataFrame:
     return out.where(within & (F.col("cutoff") <= F.date_add("ds", days)))
 
 
+def first_of_lowest(values: dict, tolerance: float = 1e-6):
+    """The first name whose column is within ``tolerance``, absolute or relative, of the lowest."""
+    lowest = F.least(*values.values()) if len(values) > 1 else next(iter(values.values()))
+    near = lowest + F.greatest(F.lit(tolerance), lowest * tolerance)
+    return F.coalesce(*[F.when(v <= near, F.lit(m)) for m, v in values.items()])
+
+
 def best_of(errors: DataFrame, models: list[str], keep: list[str], tolerance: float = 1e-6) -> DataFrame:
     """``(keep, model, mse, best)`` from one error column per model; nulls give no row.
 
@@ -168,8 +175,6 @@ def best_of(errors: DataFrame, models: list[str], keep: list[str], tolerance: fl
     ``tolerance``, absolute or relative, of the lowest.
     """
     value = {m: F.when(F.col(m) >= tolerance, F.col(m)).when(F.col(m).isNotNull(), 0.0) for m in models}
-    lowest = F.least(*value.values()) if len(models) > 1 else value[models[0]]
-    near = lowest + F.greatest(F.lit(tolerance), lowest * tolerance)
-    first = F.coalesce(*[F.when(v <= near, F.lit(m)) for m, v in value.items()])
+    first = first_of_lowest(value, tolerance)
     rows = F.array(*[F.struct(F.lit(m).alias("model"), v.alias("mse"), (first == m).alias("best")) for m, v in value.items()])
     return errors.select(*keep, F.inline(rows)).where(F.col("mse").isNotNull())

@@ -8,6 +8,8 @@ rows are kept with the first reason they fail, so nothing disappears silently.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +65,44 @@ def value_text_coerce(feed: DataFrame) -> DataFrame:
     """Each distinct count text (NULL included) with its numeric value and row count."""
     out = feed.groupBy(F.col("cases").alias("cases_text")).agg(F.count("*").alias("rows"))
     return out.select("cases_text", plain_number("cases_text").alias("value"), "rows")
+
+
+def _feed_levels(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Solve for one level per feed; of equally good solutions, the one nearest to zero."""
+    feeds, place = np.unique(pairs["source_id"], return_inverse=True)
+    equations, right = np.zeros((len(feeds), len(feeds))), np.zeros(len(feeds))
+    equations[place, np.searchsorted(feeds, pairs["other"])] = pairs["weight"]
+    np.add.at(right, place, pairs["excess"])
+    return pd.DataFrame({"source_id": feeds, "level": np.linalg.pinv(equations, rcond=1e-10, hermitian=True) @ right})
+
+
+def feed_adjusted_panel(classified: DataFrame) -> DataFrame:
+    """``(state, ds, y, y_plain, feeds)``: the panel without the level at which each feed counts.
+
+    Every valid row is explained as ``ln(1 + value) = day + feed``, with one number per state and
+    day and one per feed, by least squares. ``y`` comes from the day's number alone; ``y_plain``
+    is the plain mean. Days are eliminated first, so what is solved in one task has the size of
+    the list of feeds, squared, whatever the number of rows.
+    """
+    valid = classified.where(F.col("reason").isNull())
+    by_feed = valid.groupBy("state", "ds", "source_id").agg(
+        F.count("*").alias("n"), F.sum(F.log1p("value")).alias("logs"), F.sum("value").alias("total")
+    )
+    days = by_feed.groupBy("state", "ds").agg(
+        F.sum("n").alias("n"), F.sum("logs").alias("logs"), F.sum("total").alias("total"),
+        F.collect_list(F.struct("source_id", "n", "logs")).alias("feeds"),
+    )
+    one = days.select(F.col("n").alias("day_n"), (F.col("logs") / F.col("n")).alias("mean"), "feeds", F.explode("feeds").alias("a"))
+    both = one.select("day_n", "mean", "a", F.explode("feeds").alias("b"))
+    same = F.col("a.source_id") == F.col("b.source_id")
+    pairs = both.groupBy(F.col("a.source_id").alias("source_id"), F.col("b.source_id").alias("other")).agg(
+        F.sum(F.when(same, F.col("a.n")).otherwise(0) - F.col("a.n") * F.col("b.n") / F.col("day_n")).alias("weight"),
+        F.sum(F.when(same, F.col("a.logs") - F.col("a.n") * F.col("mean")).otherwise(0.0)).alias("excess"),
+    )
+    levels = pairs.groupBy().applyInPandas(_feed_levels, "source_id bigint, level double")
+    explained = by_feed.join(levels, "source_id").groupBy("state", "ds").agg(
+        (F.sum(F.col("logs") - F.col("n") * F.col("level")) / F.sum("n")).alias("day"),
+        (F.sum("total") / F.sum("n")).alias("y_plain"), F.count("*").alias("feeds"),
+    )
+    y = F.expm1("day")
+    return explained.select("state", "ds", F.when(F.abs(y) < 1e-6, 0.0).otherwise(y).alias("y"), "y_plain", "feeds")

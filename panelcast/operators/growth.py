@@ -67,3 +67,39 @@ def growth_curves(totals: DataFrame, keys, threshold: int = 100) -> DataFrame:
     return rows.where(F.col("ds") >= F.col("start")).select(
         *keys, "ds", F.datediff("ds", "start").alias("day_no"), "cases", "doubling_days"
     )
+
+
+def nearest_rising(totals: list[int]) -> list[float]:
+    """The values that never fall and have the least squared distance from ``totals``.
+
+    Neighbouring stretches whose means would fall are merged into one with their common mean.
+    """
+    sums, counts = [], []
+    for total in totals:
+        count = 1
+        while sums and sums[-1] * count >= total * counts[-1]:
+            total += sums.pop()
+            count += counts.pop()
+        sums.append(total)
+        counts.append(count)
+    return [total / count for total, count in zip(sums, counts) for _ in range(count)]
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _nearest_rising(totals: pd.Series) -> pd.Series:
+    return pd.Series([nearest_rising(t.tolist()) for t in totals], dtype=object)
+
+
+def repaired_totals(series: DataFrame, keys) -> DataFrame:
+    """``(keys, ds, cases, repaired, new_cases, changed)``: running totals changed as little as
+    possible so that they never fall. ``series`` has no null ``cases``; gaps between dates don't
+    matter. The first row's ``new_cases`` is its total."""
+    keys = _keys(keys)
+    days = series.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("ds", "cases"))).alias("days"))
+    repaired = _nearest_rising(F.col("days.cases")).alias("repaired")
+    rows = days.select(*keys, F.inline(F.arrays_zip(F.col("days.ds").alias("ds"), F.col("days.cases").alias("cases"), repaired)))
+    new = F.col("repaired") - F.lag("repaired", 1, 0.0).over(Window.partitionBy(*keys).orderBy("ds"))
+    return rows.select(
+        *keys, "ds", "cases", "repaired", F.when(new < 1e-6, 0.0).otherwise(new).alias("new_cases"),
+        (F.abs(F.col("repaired") - F.col("cases")) > 1e-6).alias("changed"),
+    )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models import arima, linear
 from panelcast.operators import evaluate, features
 from panelcast.plans.inputs import COUNTY, county_series
-from panelcast.sources.tables import fresh_path
+from panelcast.sources.tables import fresh_path, read_table
 
 MODELS = ["last", "linear", "arima"]
 HORIZON, SLICE_DAYS = 15, 75
@@ -31,13 +31,65 @@ def rolling_backtest(series: DataFrame, keys: list[str], first: str = FIRST_CUTO
     that are too short for a model, or have gaps where it takes none, have no row for it.
     """
     by = [*keys, "cutoff"]
-    slices = features.row_index(evaluate.monthly_slices(series, SLICE_DAYS, first, last), by)
+    means = _scored(series, keys, first, last).groupBy(*by).agg(F.count("*").alias("n_scored"), *_squared_errors())
+    return evaluate.best_of(means, MODELS, [*by, "n_scored"]).select(*by, "model", "n_scored", "mse", "best")
+
+
+def _forecasts(slices: DataFrame, by: list[str]) -> DataFrame:
+    """``(by, step, ds)`` and a column per model, null where the slice is none for it."""
+    slices = features.row_index(slices, by)
     lines = linear.linear_fit(slices, by)
     ends = slices.groupBy(*by).agg(F.max_by("y", "ds").alias("last"))
     forecasts = linear.linear_forecast(lines, by, HORIZON).withColumnRenamed("yhat", "linear").join(ends, by)
     fitted = arima.arima_forecast(arima.arima_cls_fit(slices, by, require_daily=True), by, HORIZON)
-    forecasts = forecasts.join(fitted.select(*by, "step", F.col("yhat").alias("arima")), [*by, "step"], "left")
-    scored = forecasts.join(series.select(*keys, "ds", "y"), [*keys, "ds"])
-    errors = [F.avg(F.pow(F.col("y") - F.col(m), 2)).alias(m) for m in MODELS]
-    means = scored.groupBy(*by).agg(F.count("*").alias("n_scored"), *errors)
-    return evaluate.best_of(means, MODELS, [*by, "n_scored"]).select(*by, "model", "n_scored", "mse", "best")
+    return forecasts.join(fitted.select(*by, "step", F.col("yhat").alias("arima")), [*by, "step"], "left")
+
+
+def _scored(series: DataFrame, keys: list[str], first: str, last: str) -> DataFrame:
+    """The forecasts from every month's start, for the days that the series has."""
+    forecasts = _forecasts(evaluate.monthly_slices(series, SLICE_DAYS, first, last), [*keys, "cutoff"])
+    return forecasts.join(series.select(*keys, "ds", "y"), [*keys, "ds"])
+
+
+def _squared_errors() -> list:
+    return [F.avg(F.pow(F.col("y") - F.col(m), 2)).alias(m) for m in MODELS]
+
+
+def county_best_model_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """One 15-day forecast for every county that has reported lately, by the method with the
+    smallest past errors, with a band that held four in five of them."""
+    path = fresh_path(spark, "county-series")
+    county_series(spark, root).write.parquet(path)
+    latest = read_table(spark, root, "county_reports").select(F.max("report_date")).scalar()
+    return best_model_forecast(spark.read.parquet(path), COUNTY, F.date_add(latest, 1))
+
+
+def best_model_forecast(series: DataFrame, keys: list[str], cutoff: Column, first: str = FIRST_CUTOFF, last: str = LAST_CUTOFF) -> DataFrame:
+    """``(keys, step, ds, model, yhat, lower, upper)`` from the 75 days before ``cutoff``.
+
+    Only methods that can use these days compete, on the months for which all of them have
+    errors; without such months the last value is kept. The band is as wide as the chosen
+    method's absolute error that four in five of its past forecast days did not exceed, and null
+    without any.
+    """
+    sizes = [F.collect_list(F.abs(F.col("y") - F.col(m))).alias(f"{m}_sizes") for m in MODELS]
+    months = _scored(series, keys, first, last).groupBy(*keys, "cutoff").agg(*_squared_errors(), *sizes)
+    error = {m: F.when(F.col(m) >= 1e-6, F.col(m)).when(F.col(m).isNotNull(), 0.0) for m in MODELS}
+    past = months.groupBy(*keys).agg(
+        *[F.avg(error[m]).alias(f"{m}_any") for m in MODELS],
+        *[F.avg(F.when(F.col("arima").isNotNull(), error[m])).alias(f"{m}_all") for m in MODELS],
+        *[F.sort_array(F.flatten(F.collect_list(f"{m}_sizes"))).alias(f"{m}_sizes") for m in MODELS],
+    )
+    band = {m: F.get(f"{m}_sizes", F.floor((4 * F.size(f"{m}_sizes") + 4) / 5).cast("int") - 1) for m in MODELS}
+    past = past.select(
+        *keys, evaluate.first_of_lowest({m: F.col(f"{m}_all") for m in MODELS}).alias("of_all"),
+        evaluate.first_of_lowest({m: F.col(f"{m}_any") for m in MODELS if m != "arima"}).alias("of_others"),
+        *[band[m].alias(f"{m}_band") for m in MODELS],
+    )
+    recent = series.where((F.col("ds") >= F.date_sub(cutoff, SLICE_DAYS)) & (F.col("ds") < cutoff))
+    forecasts = _forecasts(recent, keys).join(past, keys, "left")
+    best = F.when(F.col("arima").isNotNull(), F.col("of_all")).otherwise(F.col("of_others"))
+    chosen = forecasts.withColumn("model", F.coalesce(best, F.lit("last")))
+    of_model = lambda suffix: F.coalesce(*[F.when(F.col("model") == m, F.col(m + suffix)) for m in MODELS])
+    yhat, width = of_model(""), of_model("_band")
+    return chosen.select(*keys, "step", "ds", "model", yhat.alias("yhat"), (yhat - width).alias("lower"), (yhat + width).alias("upper"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import evaluate, features, panel, reports
+from panelcast.operators import evaluate, features, growth, panel, phases, reports
 from panelcast.plans.inputs import COUNTY, county_series, current_reports
 from panelcast.plans.shared_sql import CURRENT_CTE
 from panelcast.sources.tables import read_table
@@ -238,3 +238,16 @@ def county_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Seeded shuffled 80/20 split of every series, with row positions."""
     s = features.row_index(county_series(spark, root), COUNTY)
     return evaluate.holdout_split(s, COUNTY, 0.2, 42).select(*COUNTY, "ds", "pos", "is_test")
+
+
+def county_totals_repaired(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals that never fall, as close to the reported ones as possible, with the new
+    cases of each report. Revisions downwards would otherwise give negative new cases."""
+    series = county_series(spark, root).withColumn("cases", F.col("y").cast("bigint"))
+    return growth.repaired_totals(series, COUNTY)
+
+
+def county_growth_phases(spark: SparkSession, root: str) -> DataFrame:
+    """When each county's epidemic changed pace: its weeks, split into phases of steady growth or
+    decline of new cases."""
+    return phases.growth_phases(county_series(spark, root), COUNTY)

@@ -311,3 +311,9 @@ def province_panel_wide(spark: SparkSession, root: str) -> DataFrame:
     """
     names = [r[0] for r in read_table(spark, root, "provinces").select("province_name").orderBy("province_name").collect()]
     return panel.pivot_wide(province_panel_filled(spark, root), "state", names)
+
+
+def province_panel_feed_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    """The province panel without the jumps that appear when a feed that counts higher or lower
+    than the others starts or stops."""
+    return feed.feed_adjusted_panel(classified_feed(spark, root))

@@ -104,3 +104,20 @@ e AS (SELECT f.*, r.cases AS actual, CASE WHEN abs(r.cases - forecast) < 1e-6 TH
       FROM f LEFT JOIN r ON r.province = f.province AND r.county = f.county AND r.report_date = f.ds)
 SELECT province, county, step, ds, forecast, actual, error, abs(error) > greatest(3 * spread, 0.5) AS outside FROM e
 """
+
+
+def stream_silent_counties(spark: SparkSession, root: str) -> DataFrame:
+    """Counties that stopped reporting, since when, and when they resumed, from the streamed feed."""
+    table, checkpoint = fresh_path(spark, "report_days"), fresh_path(spark, "stream_checkpoint")
+    streams.record_report_days(streams.read_report_stream(spark, _feed(root)), table, checkpoint).awaitTermination()
+    return streams.silences(streams.report_day_table(spark, table))
+
+
+STREAM_SILENT_COUNTIES_SQL = r"""
+WITH d AS (SELECT DISTINCT province, regexp_replace(county, '^\s+|\s+$', '', 'g') AS county, report_date
+           FROM county_reports WHERE geo_code IS NOT NULL),
+g AS (SELECT province, county, report_date AS last_day,
+             lead(report_date) OVER (PARTITION BY province, county ORDER BY report_date) AS resumed FROM d)
+SELECT *, CAST(coalesce(resumed, (SELECT max(report_date) FROM d)) - last_day AS INTEGER) AS days FROM g
+WHERE coalesce(resumed, (SELECT max(report_date) FROM d)) - last_day > 3
+"""

@@ -18,7 +18,7 @@ overwritten:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,14 +65,19 @@ VERSION_SCHEMA = "province string, county string, report_date date, report_id bi
 
 
 def merge_report_versions(table_path: str, batch: DataFrame) -> None:
-    """Add the distinct report versions of ``batch`` to the month-partitioned
-    version table: only the months the batch touches are rewritten."""
-    spark = batch.sparkSession
+    """Add the distinct report versions of ``batch`` to the version table."""
+    _merge_distinct(table_path, batch.select(*VERSION_COLUMNS), VERSION_SCHEMA)
+
+
+def _merge_distinct(table_path: str, rows: DataFrame, schema: str) -> None:
+    """Add the rows that a table partitioned by report month does not have yet: only the months
+    that ``rows`` touches are rewritten."""
+    spark = rows.sparkSession
     month = F.date_format("report_date", "yyyy-MM").alias("_month")
-    reduced = batch.select(*VERSION_COLUMNS).distinct().select("*", month).persist()
+    reduced = rows.distinct().select("*", month).persist()
     try:
         months = [r[0] for r in reduced.select("_month").distinct().collect()]
-        base = store.read_partitions(spark, table_path, "_month", VERSION_SCHEMA, months).select("*", month)
+        base = store.read_partitions(spark, table_path, "_month", schema, months).select("*", month)
         store.write_partitions(base.unionByName(reduced).distinct(), table_path, "_month")
     finally:
         reduced.unpersist()
@@ -128,3 +133,36 @@ def compare_with_forecasts(forecasts: DataFrame, current: DataFrame) -> DataFram
     error = F.when(F.abs(error) < 1e-6, 0.0).otherwise(error)
     outside = F.abs(error) > F.greatest(3 * F.col("spread"), F.lit(0.5))
     return out.select("province", "county", "step", "ds", "forecast", "actual", error.alias("error"), outside.alias("outside"))
+
+
+# ------------------------------------------------------------ counties that stopped reporting
+
+DAY_SCHEMA = "province string, county string, report_date date"
+
+
+def record_report_days(stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps the days on which each county reported. Rows without a
+    ``geo_code`` belong to no county; white space around a county's name is no part of it."""
+    county = F.regexp_replace("county", r"(?U)^\s+|\s+$", "").alias("county")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = batch.where(F.col("geo_code").isNotNull()).select("province", county, "report_date")
+        _merge_distinct(table_path, days, DAY_SCHEMA)
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def report_day_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return store.read_partitions(spark, table_path, "_month", DAY_SCHEMA)
+
+
+def silences(days: DataFrame, longest_gap: int = 3) -> DataFrame:
+    """``(province, county, last_day, resumed, days)``: where a county's next report came more than
+    ``longest_gap`` days later, or has not come although others are that far ahead (``resumed`` is
+    null). It follows from the days alone, so a late report splits or ends an earlier silence."""
+    latest = days.select(F.max("report_date")).scalar()
+    resumed = F.lead("report_date").over(Window.partitionBy("province", "county").orderBy("report_date"))
+    gaps = days.select("province", "county", F.col("report_date").alias("last_day"), resumed.alias("resumed"))
+    return gaps.withColumn("days", F.datediff(F.coalesce("resumed", latest), "last_day")).where(F.col("days") > longest_gap)
