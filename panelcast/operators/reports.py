@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REPORT_KEY = ["province", "county", "report_date"]
@@ -46,6 +46,11 @@ def latest_version(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     )
 
 
+def bare_name(column: str) -> Column:
+    """A name without the white space at its ends."""
+    return F.regexp_replace(column, r"(?U)^\s+|\s+$", "").alias(column)
+
+
 def current_reports(reports: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
     """The current version of every county report (one row per report key).
 

@@ -143,10 +143,9 @@ DAY_SCHEMA = "province string, county string, report_date date"
 def record_report_days(stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the days on which each county reported. Rows without a
     ``geo_code`` belong to no county; white space around a county's name is no part of it."""
-    county = F.regexp_replace("county", r"(?U)^\s+|\s+$", "").alias("county")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = batch.where(F.col("geo_code").isNotNull()).select("province", county, "report_date")
+        days = batch.where(F.col("geo_code").isNotNull()).select("province", reports.bare_name("county"), "report_date")
         _merge_distinct(table_path, days, DAY_SCHEMA)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
