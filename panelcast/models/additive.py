@@ -52,6 +52,9 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.column_stack(cols) if cols else np.zeros((len(days), 0))
 
 
+MOST_STEPS = 50_000  # most series settle within 400, some need 10,000
+
+
 class AdditiveFit:
     """A fitted model of one series; ``predict`` scores any dates."""
 
@@ -98,7 +101,7 @@ class AdditiveFit:
         w[cp] = 0.0
         sigma2 = max(float(np.var(y - x @ w)), 1e-8)
         xtx, xty = x.T @ x, x.T @ y
-        for _ in range(200):
+        for _ in range(MOST_STEPS):
             prec = ridge.copy()
             # |d| / b  ~  d^2 / (2 b |d_old|): the reweighted ridge of an L1 prior.
             prec[cp] = 1.0 / (CHANGEPOINT_SCALE * np.maximum(np.abs(w[cp]), 1e-8))
@@ -110,6 +113,8 @@ class AdditiveFit:
             w, sigma2 = w_new, sigma2_new
             if done:
                 break
+        else:
+            w[:] = np.nan  # never settled: no forecast rather than an unfinished one
         w[cp] = np.where(np.abs(w[cp]) < 1e-6, 0.0, w[cp])
         self.w, self.sigma = w, math.sqrt(sigma2)
         self.rate_scale = float(np.mean(np.abs(w[cp]))) if n_cp else 0.0
@@ -130,7 +135,8 @@ class AdditiveFit:
 def additive_forecast(p: DataFrame, keys, horizon: int = 30, interval: float = INTERVAL,
                       partitions: int | None = None) -> DataFrame:
     """Per series: ``(keys, ds, yhat, yhat_lower, yhat_upper, is_future)``
-    over its history dates and ``horizon`` days after its last date.
+    over its history dates and ``horizon`` days after its last date. A series whose fit does not
+    settle has nulls.
 
     Each series is gathered into one row (bounded by the time span) and the
     rows are spread over tasks (:func:`panelcast.operators.panel.map_series`).

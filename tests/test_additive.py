@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+from panelcast.models import additive
 from panelcast.models.additive import AdditiveFit
 from panelcast.plans import seasonal_jobs
 
@@ -51,3 +52,11 @@ def test_county_jobs_cover_every_series(spark, sf):
     assert len(out) == len(s) + 30 * s.groupby(["province", "county"]).ngroups
     assert np.isfinite(out[["yhat", "yhat_lower", "yhat_upper"]].to_numpy()).all()
     assert ((out["yhat_lower"] <= out["yhat"]) & (out["yhat"] <= out["yhat_upper"])).all()
+
+
+def test_unfinished_fits_give_no_forecast(monkeypatch):
+    ds = pd.Series(pd.date_range("2021-01-01", periods=60))
+    y = np.arange(60.0) + 5 * np.sin(np.arange(60) / 4)
+    assert additive.AdditiveFit(ds, y).predict(ds)["yhat"].notna().all()
+    monkeypatch.setattr(additive, "MOST_STEPS", 2)
+    assert additive.AdditiveFit(ds, y).predict(ds)["yhat"].isna().all()
