@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 from panelcast.models.lstm_net import LSTMConfig, forward, init_params, loss_and_grad, windows
 from panelcast.operators.panel import _keys
 
-BATCH = 2048  # windows in memory at a time
+BATCH = 512  # windows in memory at a time; more no longer fit a core's cache
 
 
-def loss_and_gradient(arrays: DataFrame, theta: np.ndarray, cfg: LSTMConfig) -> tuple[float, np.ndarray]:
-    """Mean squared error over the windows of all series of ``arrays``, and its gradient."""
+def loss_and_gradient(arrays: DataFrame, theta: np.ndarray, cfg: LSTMConfig, dtype=np.float64) -> tuple[float, np.ndarray]:
+    """Mean squared error over the windows of all series of ``arrays``, and its gradient. Each batch
+    is computed in ``dtype``, and their sums in double precision."""
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(theta) + 2)  # windows, squared error, gradient
+        network = theta[None].astype(dtype)
         for batch in batches:
             for at in range(0, len(batch), BATCH // 64):
-                parts = [windows(np.asarray(v, float), cfg.lookback) for v in batch["values"].iloc[at : at + BATCH // 64]]
+                parts = [windows(np.asarray(v, dtype), cfg.lookback) for v in batch["values"].iloc[at : at + BATCH // 64]]
                 x, y = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
                 if len(y):
-                    loss, grad = loss_and_grad(theta[None], x[None], y[None], np.ones((1, len(y))), cfg)
+                    loss, grad = loss_and_grad(network, x[None], y[None], np.ones((1, len(y)), dtype), cfg)
                     total += len(y) * np.concatenate([[1.0], loss, grad[0]])
         yield pd.DataFrame({"sums": [total]})
 
@@ -44,12 +46,13 @@ def loss_and_gradient(arrays: DataFrame, theta: np.ndarray, cfg: LSTMConfig) ->
 def fit_shared(arrays: DataFrame, cfg: LSTMConfig, seed: int = 1, rate: float = 0.01) -> np.ndarray:
     """Train on all windows at once for up to ``cfg.epochs`` steps; ends after ``cfg.patience`` steps
     without a lower loss and returns the network with the lowest. Gradients longer than 1 are cut
-    to that length, as this kind of network can take off."""
+    to that length, as this kind of network can take off. Passes over the windows run in single
+    precision, which halves their cost."""
     theta = init_params(np.random.default_rng(seed), cfg)
     best, kept, waited = np.inf, theta, 0
     m1, m2 = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, cfg.epochs + 1):
-        loss, grad = loss_and_gradient(arrays, theta, cfg)
+        loss, grad = loss_and_gradient(arrays, theta, cfg, np.float32)
         if loss < best:
             best, kept, waited = loss, theta, 0
         else:
