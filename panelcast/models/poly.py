@@ -46,16 +46,16 @@ def legendre(t: Column, degree: int) -> list[Column]:
 
 
 @pandas_udf(T.ArrayType(T.DoubleType()))
-def _solve(series: pd.Series, degree: pd.Series) -> pd.Series:
+def _solve(xs: pd.Series, ys: pd.Series, degree: pd.Series) -> pd.Series:
     """Legendre coefficients of each series by singular value decomposition of
     its design matrix, which also serves series whose dates lie in clusters;
-    NULL for a series with too few rows."""
+    NULL for a series with too few rows. Days and values come as two arrays of numbers: an array
+    of pairs would take 20 times their memory in Python."""
     out = []
-    for rows, d in zip(series, degree):
-        if len(rows) <= d:
+    for x, y, d in zip(xs, ys, degree):
+        if len(x) <= d:
             out.append(None)
             continue
-        x, y = np.array([(r["x"], r["y"]) for r in rows], dtype=float).T
         t = (2 * x - x.min() - x.max()) / (np.ptp(x) or 1.0)
         design = np.polynomial.legendre.legvander(t, d)
         size = np.sqrt((design**2).sum(axis=0))
@@ -79,7 +79,7 @@ def poly_fit(p: DataFrame, keys, degree: int, x: str = "x", y: str = "y") -> Dat
         F.count("*").alias("n_obs"), F.min(x).alias("x_lo"), F.max(x).alias("x_hi"),
         F.collect_list(F.struct(F.col(x).cast("double").alias("x"), value.alias("y"))).alias("_s"))
     status = F.when(F.col("n_obs") > degree, F.lit("ok")).otherwise(F.lit("too_short"))
-    return series.select(*keys, "n_obs", "x_lo", "x_hi", _solve("_s", F.lit(degree)).alias("coef"), status.alias("status"))
+    return series.select(*keys, "n_obs", "x_lo", "x_hi", _solve("_s.x", "_s.y", F.lit(degree)).alias("coef"), status.alias("status"))
 
 
 def poly_value(x: Column, x_lo: Column, x_hi: Column, coef: Column, degree: int) -> Column:

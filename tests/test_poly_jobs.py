@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from panelcast.models import poly
 from panelcast.plans import poly_trend as pt
 from panelcast.plans.shared_sql import CURRENT_CTE, PANEL_CTE
 from tests.compare import duckdb_rows
@@ -85,3 +86,10 @@ def test_poly6_of_province_totals(spark, sf):
     long = out["province"].map(sizes) >= 7
     assert (out["fit"].notna() == long).all()
     _check_fit(out[long], ["province"], 6, q["ds"].min().date())
+
+
+def test_solver_takes_arrays_of_numbers():
+    """Days and values come as arrays: as pairs, a batch of long series would fill a worker's memory."""
+    x = np.arange(5.0)
+    found = poly._solve.func(pd.Series([x, x[:2]]), pd.Series([3 * x, x[:2]]), pd.Series([2, 2]))
+    assert np.allclose(found[0], [6, 6, 0]) and found[1] is None
