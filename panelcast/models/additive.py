@@ -52,7 +52,40 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.column_stack(cols) if cols else np.zeros((len(days), 0))
 
 
-MOST_STEPS = 50_000  # most series settle within 400, some need 10,000
+MOST_STEPS = 50_000
+SMALLEST_CHANGE = 1e-8  # rate changes below it have a ridge prior instead of the Laplace prior
+
+
+def _noise(n: int, rss: float) -> float:
+    """The noise variance at the optimum of n log s + rss / (2 s^2) + s^2 / (2 * 0.5^2)."""
+    return max((-n + math.sqrt(n * n + 16.0 * rss)) / 8.0, 1e-12)
+
+
+def _leap(x, y, xtx, xty, ridge, cp: slice, w: np.ndarray, sigma2: float) -> tuple[np.ndarray, float]:
+    """Where the reweighted steps lead, or ``(w, sigma2)`` if that is not found.
+
+    Those steps take thousands of rounds to bring a rate change to zero. With the signs of the rate
+    changes known, the optimum solves one linear system; where it contradicts a sign, that change
+    becomes zero, and a zero that is pulled away gets the sign of the pull.
+    """
+    found, noise = w, sigma2
+    sign = np.sign(w[cp])
+    for _ in range(60):
+        prec, pull = ridge.copy(), xty / noise
+        prec[cp] = np.where(sign == 0, 1.0 / (CHANGEPOINT_SCALE * SMALLEST_CHANGE), 0.0)
+        pull[cp] -= sign / CHANGEPOINT_SCALE
+        try:
+            new = np.linalg.solve(xtx / noise + np.diag(prec), pull)
+        except np.linalg.LinAlgError:
+            return w, sigma2
+        change = new[cp]
+        new_sign = np.where(sign == 0, np.where(np.abs(change) > SMALLEST_CHANGE, np.sign(change), 0.0),
+                            np.where(change * sign > SMALLEST_CHANGE, sign, 0.0))
+        new_noise = _noise(len(y), float(np.sum((y - x @ new) ** 2)))
+        if np.array_equal(new_sign, sign) and np.max(np.abs(new - found)) < 1e-10 and abs(new_noise - noise) < 1e-13:
+            return new, new_noise
+        found, noise, sign = new, new_noise, new_sign
+    return w, sigma2
 
 
 class AdditiveFit:
@@ -101,14 +134,15 @@ class AdditiveFit:
         w[cp] = 0.0
         sigma2 = max(float(np.var(y - x @ w)), 1e-8)
         xtx, xty = x.T @ x, x.T @ y
-        for _ in range(MOST_STEPS):
+        for step in range(MOST_STEPS):
+            if n_cp and step >= 8 and step & (step - 1) == 0:  # 8, 16, 32, ...
+                w, sigma2 = _leap(x, y, xtx, xty, ridge, cp, w, sigma2)
             prec = ridge.copy()
             # |d| / b  ~  d^2 / (2 b |d_old|): the reweighted ridge of an L1 prior.
-            prec[cp] = 1.0 / (CHANGEPOINT_SCALE * np.maximum(np.abs(w[cp]), 1e-8))
+            prec[cp] = 1.0 / (CHANGEPOINT_SCALE * np.maximum(np.abs(w[cp]), SMALLEST_CHANGE))
             w_new = np.linalg.solve(xtx / sigma2 + np.diag(prec), xty / sigma2)
             rss = float(np.sum((y - x @ w_new) ** 2))
-            # Noise variance maximising n log s + rss / (2 s^2) + s^2 / (2 * 0.5^2).
-            sigma2_new = max((-n + math.sqrt(n * n + 16.0 * rss)) / 8.0, 1e-12)
+            sigma2_new = _noise(n, rss)
             done = np.max(np.abs(w_new - w)) < 1e-9 and abs(sigma2_new - sigma2) < 1e-12
             w, sigma2 = w_new, sigma2_new
             if done:

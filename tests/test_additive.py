@@ -60,3 +60,13 @@ def test_unfinished_fits_give_no_forecast(monkeypatch):
     assert additive.AdditiveFit(ds, y).predict(ds)["yhat"].notna().all()
     monkeypatch.setattr(additive, "MOST_STEPS", 2)
     assert additive.AdditiveFit(ds, y).predict(ds)["yhat"].isna().all()
+
+
+def test_rate_changes_settle_in_few_steps(monkeypatch):
+    """Reweighting alone takes 80 steps for this series with a clear and a faint break."""
+    solve, solved = np.linalg.solve, []
+    monkeypatch.setattr(np.linalg, "solve", lambda *a: solved.append(1) or solve(*a))
+    days = np.arange(700)
+    y = days + 2.0 * np.maximum(days - 300, 0) + 0.02 * np.maximum(days - 450, 0) + 5 * np.sin(days * days)
+    model = additive.AdditiveFit(pd.Series(pd.date_range("2021-01-01", periods=700)), y)
+    assert np.isfinite(model.w).all() and len(solved) < 40
