@@ -35,20 +35,35 @@ def rolling_backtest(series: DataFrame, keys: list[str], first: str = FIRST_CUTO
     return evaluate.best_of(means, MODELS, [*by, "n_scored"]).select(*by, "model", "n_scored", "mse", "best")
 
 
-def _forecasts(slices: DataFrame, by: list[str]) -> DataFrame:
-    """``(by, step, ds)`` and a column per model, null where the slice is none for it."""
+def _models(slices: DataFrame, by: list[str]) -> DataFrame:
+    """One row per slice: its line, its last value and its ARIMA forecast (null if it has none)."""
     slices = features.row_index(slices, by)
-    lines = linear.linear_fit(slices, by)
-    ends = slices.groupBy(*by).agg(F.max_by("y", "ds").alias("last"))
-    forecasts = linear.linear_forecast(lines, by, HORIZON).withColumnRenamed("yhat", "linear").join(ends, by)
-    fitted = arima.arima_forecast(arima.arima_cls_fit(slices, by, require_daily=True), by, HORIZON)
-    return forecasts.join(fitted.select(*by, "step", F.col("yhat").alias("arima")), [*by, "step"], "left")
+    fitted = arima.arima_cls_fit(slices, by, require_daily=True)
+    fitted = fitted.select(*by, F.element_at("tail", -1).alias("last"), arima.forecast_path(HORIZON).alias("path"))
+    return linear.linear_fit(slices, by).join(fitted, by)
+
+
+def _forecasts(models: DataFrame, by: list[str]) -> DataFrame:
+    """``(by, step, ds)`` and a column per model, null where the slice is none for it."""
+    steps = linear.linear_forecast(models, [*by, "last", "path"], HORIZON).withColumnRenamed("yhat", "linear")
+    return steps.select(*by, "step", "ds", "last", "linear", F.get("path", F.col("step") - 1).alias("arima"))
 
 
 def _scored(series: DataFrame, keys: list[str], first: str, last: str) -> DataFrame:
-    """The forecasts from every month's start, for the days that the series has."""
-    forecasts = _forecasts(evaluate.monthly_slices(series, SLICE_DAYS, first, last), [*keys, "cutoff"])
-    return forecasts.join(series.select(*keys, "ds", "y"), [*keys, "ds"])
+    """The forecasts from every month's start, for the days that the series has.
+
+    These days lie in the first half of the month, as a slice ends with the last report before it.
+    They are joined to the models, one row per month. Series are shuffled before they are cut into
+    slices, which overlap, and into a fixed number of parts, as the slices take more room.
+    """
+    by = [*keys, "cutoff"]
+    parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    series = series.select(*keys, "ds", "y").repartition(parts, *keys)
+    ahead = series.where(F.dayofmonth("ds") <= HORIZON).groupBy(*keys, F.trunc("ds", "month").alias("cutoff"))
+    reported = ahead.agg(F.map_from_entries(F.collect_list(F.struct("ds", "y"))).alias("reported"))
+    models = _models(evaluate.monthly_slices(series, SLICE_DAYS, first, last), by).join(reported, by)
+    forecasts = _forecasts(models, [*by, "reported"]).withColumn("y", F.element_at("reported", F.col("ds")))
+    return forecasts.where(F.col("y").isNotNull()).drop("reported")
 
 
 def _squared_errors() -> list:
@@ -87,7 +102,7 @@ def best_model_forecast(series: DataFrame, keys: list[str], cutoff: Column, firs
         *[band[m].alias(f"{m}_band") for m in MODELS],
     )
     recent = series.where((F.col("ds") >= F.date_sub(cutoff, SLICE_DAYS)) & (F.col("ds") < cutoff))
-    forecasts = _forecasts(recent, keys).join(past, keys, "left")
+    forecasts = _forecasts(_models(recent, keys), keys).join(past, keys, "left")
     best = F.when(F.col("arima").isNotNull(), F.col("of_all")).otherwise(F.col("of_others"))
     chosen = forecasts.withColumn("model", F.coalesce(best, F.lit("last")))
     of_model = lambda suffix: F.coalesce(*[F.when(F.col("model") == m, F.col(m + suffix)) for m in MODELS])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from panelcast.models import arima, lstm
 from panelcast.models.lstm_net import LSTMConfig
 from panelcast.plans import county
+from panelcast.plans.backtest_jobs import rolling_backtest
 from panelcast.plans.inputs import COUNTY, county_series
 
 
@@ -33,3 +34,13 @@ def test_series_jobs_read_only_the_columns_they_use(spark, sf):
     for job in (county.series_bounds, county.series_tail_slope):
         plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
         assert "cases" in plan and "geo_code" not in plan and "deaths" not in plan
+
+
+def test_arima_fit_sorts_each_series_once(spark):
+    p = spark.createDataFrame([], "k string, ds date, y double")
+    assert _plan(arima.arima_cls_fit(p, ["k"])).count(" Sort [") == 1
+
+
+def test_backtest_shuffles_models_not_forecasts(spark):
+    p = spark.createDataFrame([], "k string, ds date, y double")
+    assert not [x for x in _plan(rolling_backtest(p, ["k"])).splitlines() if "Exchange hashpartitioning" in x and ("step" in x or "ds" in x)]
