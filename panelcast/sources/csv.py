@@ -27,9 +27,16 @@ DIALECT = {
 EMPTY = "\0"  # what the reader gives for "", which it would otherwise take for a null
 
 
+CELLS = 8_000_000  # of one file at most
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, in its row order from file to file."""
-    df.write.options(**DIALECT).csv(path)
+    """Write ``df`` as CSV files with a header, in its row order from file to file.
+
+    Quoted texts may hold line breaks, so one task has to read a whole file. Files are therefore
+    kept small, however many rows a task writes.
+    """
+    df.write.options(**DIALECT, maxRecordsPerFile=max(CELLS // len(df.columns), 1)).csv(path)
 
 
 def scan_csv_long(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

@@ -145,3 +145,11 @@ def test_lookups_follow_a_changed_feed(spark, tiny, tmp_path):
     more = spark.createDataFrame([(99, "2022-06-01", "Norvale", "900000000")], "source_id long, date string, state string, cases string")
     more.write.mode("append").parquet(str(tmp_path / "province_daily.parquet"))
     assert total() > first
+
+
+def test_csv_files_stay_small_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelcast.sources.csv.CELLS", 20)
+    write_csv(spark.range(95).selectExpr("id", "-id AS b").coalesce(1), str(tmp_path / "out"))
+    files = sorted((tmp_path / "out").glob("part-*"))
+    rows = [f.read_text().splitlines()[1:] for f in files]
+    assert len(files) == 10 and sum(rows, []) == [f"{i},{-i}" for i in range(95)]
