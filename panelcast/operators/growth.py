@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,7 +88,8 @@ def nearest_rising(totals: list[int]) -> list[float]:
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _nearest_rising(totals: pd.Series) -> pd.Series:
-    return pd.Series([nearest_rising(t.tolist()) for t in totals], dtype=object)
+    # A list of Python's numbers takes four times the memory of an array, and a batch has thousands.
+    return pd.Series([np.array(nearest_rising(t.tolist())) for t in totals], dtype=object)
 
 
 def repaired_totals(series: DataFrame, keys) -> DataFrame:
