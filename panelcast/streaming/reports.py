@@ -71,9 +71,12 @@ def merge_report_versions(table_path: str, batch: DataFrame) -> None:
 
 def _merge_distinct(table_path: str, rows: DataFrame, schema: str) -> None:
     """Add the rows that a table partitioned by report month does not have yet: only the months
-    that ``rows`` touches are rewritten."""
+    that ``rows`` touches are rewritten, and the first rows are written as they are."""
     spark = rows.sparkSession
     month = F.date_format("report_date", "yyyy-MM").alias("_month")
+    if not store.partition_versions(spark, table_path) and not rows.isEmpty():
+        store.write_partitions(rows.distinct().select("*", month), table_path, "_month")
+        return
     reduced = rows.distinct().select("*", month).persist()
     try:
         months = [r[0] for r in reduced.select("_month").distinct().collect()]
