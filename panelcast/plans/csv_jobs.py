@@ -16,7 +16,7 @@ def county_surveillance_report(spark: SparkSession, reports_path: str, provinces
 
     The report is also written as CSV files in line order, to ``out_path`` or a new folder.
     """
-    feed = scan_csv_long(spark, reports_path, COUNTY_REPORT_SCHEMA)
+    feed = reports.by_series(scan_csv_long(spark, reports_path, COUNTY_REPORT_SCHEMA))
     current = reports.current_reports(feed, ["cases"]).where(F.col("cases").isNotNull())
     series = current.select("province", "county", F.col("report_date").alias("ds"), "cases")
     report = panel.number_rows(growth.surveillance(series, provinces), ["province", "ds"])

@@ -44,3 +44,7 @@ def test_arima_fit_sorts_each_series_once(spark):
 def test_backtest_shuffles_models_not_forecasts(spark):
     p = spark.createDataFrame([], "k string, ds date, y double")
     assert not [x for x in _plan(rolling_backtest(p, ["k"])).splitlines() if "Exchange hashpartitioning" in x and ("step" in x or "ds" in x)]
+
+
+def test_series_jobs_shuffle_the_feed_once(spark, sf):
+    assert _plan(county.county_holdout_split(spark, sf)).count("Exchange hashpartitioning") == 1
