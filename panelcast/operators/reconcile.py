@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.panel import densify
+from panelcast.operators.panel import densify, task_count
 from panelcast.operators.reports import SERIES_KEY
 
 LEVELS = ["level", *SERIES_KEY]
@@ -19,15 +19,13 @@ def daily_levels(totals: DataFrame) -> DataFrame:
     """
     so_far = Window.partitionBy(*SERIES_KEY).orderBy("ds")
     y = F.coalesce(F.last("y", ignorenulls=True).over(so_far), F.lit(0.0))
-    days = densify(totals, SERIES_KEY, None, "daily").select(*SERIES_KEY, "ds", y.alias("y"))
-    county, province = F.col("county"), F.col("province")
-    sets = [[province, county, F.col("ds")], [province, F.col("ds")], [F.col("ds")]]
-    sums = days.groupingSets(sets, province, county, F.col("ds")).agg(
-        F.grouping("province").alias("no_province"), F.grouping("county").alias("no_county"), F.sum("y").alias("y")
-    )
-    level = F.when(F.col("no_province") == 1, "country").when(F.col("no_county") == 1, "province").otherwise("county")
-    names = [F.when(F.col(f"no_{c}") == 1, "").otherwise(F.col(c)).alias(c) for c in SERIES_KEY]
-    return sums.select(level.alias("level"), *names, "ds", "y")
+    days = densify(totals, SERIES_KEY, None, "daily", task_count(totals)).select(*SERIES_KEY, "ds", y.alias("y"))
+    none = F.lit("")
+    provinces = days.groupBy("province", "ds").agg(F.sum("y").alias("y"))
+    country = provinces.groupBy("ds").agg(F.sum("y").alias("y"))
+    out = days.select(F.lit("county").alias("level"), *SERIES_KEY, "ds", "y")
+    out = out.unionByName(provinces.select(F.lit("province").alias("level"), "province", none.alias("county"), "ds", "y"))
+    return out.unionByName(country.select(F.lit("country").alias("level"), none.alias("province"), none.alias("county"), "ds", "y"))
 
 
 def add_up(forecasts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from panelcast.models import arima, lstm
 from panelcast.models.lstm_net import LSTMConfig
+from panelcast.operators import panel
 from panelcast.plans import county
 from panelcast.plans.backtest_jobs import rolling_backtest
 from panelcast.plans.inputs import COUNTY, county_series
@@ -48,3 +49,8 @@ def test_backtest_shuffles_models_not_forecasts(spark):
 
 def test_series_jobs_shuffle_the_feed_once(spark, sf):
     assert _plan(county.county_holdout_split(spark, sf)).count("Exchange hashpartitioning") == 1
+
+
+def test_daily_calendar_needs_no_join(spark):
+    p = spark.createDataFrame([], "k string, ds date, y double")
+    assert "Join" not in _plan(panel.densify(p, ["k"], None, "daily"))
