@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.panel import task_count
+
 REPORT_KEY = ["province", "county", "report_date"]
 SERIES_KEY = ["province", "county"]
 REPORT_COLUMNS = [
@@ -61,14 +63,15 @@ def current_reports(reports: DataFrame, values: Sequence[str] | None = None) ->
     return latest_version(reports.select(*columns), REPORT_KEY, ["loaded_at", "report_id"])
 
 
-def by_series(reports: DataFrame) -> DataFrame:
+def by_series(reports: DataFrame, tasks: int | None = None) -> DataFrame:
     """``reports`` with all versions of a county's reports in one task.
 
     Finding the current versions then sorts nothing before the shuffle, where a task may hold
     millions of rows, and windows and aggregates per county after it need no other shuffle. Resends
-    are not combined before the shuffle, as they are without this.
+    are not combined before the shuffle, as they are without this. Without ``tasks`` the rows are
+    counted to choose their number (:func:`panelcast.operators.panel.task_count`).
     """
-    return reports.repartition(*SERIES_KEY)
+    return reports.repartition(tasks or task_count(reports), *SERIES_KEY)
 
 
 def county_series(current: DataFrame) -> DataFrame:
@@ -99,10 +102,14 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 
 def create_report_table(table_path: str, reports: DataFrame) -> None:
-    """Store the current version of ``reports`` as a month-partitioned table."""
+    """Store the current version of ``reports`` as a month-partitioned table.
+
+    Each task writes a file a month, so the number of tasks is left to adaptive execution, which
+    makes fewer and larger ones than :func:`by_series`.
+    """
     from panelcast.sources import store
 
-    store.write_partitions(_with_month(current_reports(by_series(reports))), table_path, MONTH)
+    store.write_partitions(_with_month(current_reports(reports.repartition(*SERIES_KEY))), table_path, MONTH)
 
 
 def read_report_table(spark, table_path: str, months=None) -> DataFrame:

@@ -144,14 +144,12 @@ def county_linear_holdout_mse(spark: SparkSession, root: str) -> DataFrame:
     """Per county series of at least two rows: a line on a seeded 80% of its
     positions and the mean squared error on the other 20%."""
     s = features.row_index(county_series(spark, root), COUNTY)
-    s = s.withColumn("_n", F.count("*").over(Window.partitionBy(*COUNTY))).where(F.col("_n") >= 2)
-    split = evaluate.holdout_split(s.drop("_n"), COUNTY, 0.2, 42)
-    models = linear.linear_fit(split.where(~F.col("is_test")), COUNTY)
-    scored = linear.linear_predict(split.where(F.col("is_test")), models, COUNTY)
-    err = evaluate.mse(scored, COUNTY)
-    sizes = split.groupBy(*COUNTY).agg(F.count(F.when(~F.col("is_test"), True)).alias("n_train"),
-                                       F.count(F.when(F.col("is_test"), True)).alias("n_test"))
-    return sizes.join(err, COUNTY, "inner").select(*COUNTY, "n_train", "n_test", "mse")
+    split = evaluate.holdout_split(s, COUNTY, 0.2, 42)
+    models = linear.linear_fit(split.where(~F.col("is_test")), COUNTY)  # none for a single row, which is a test row
+    whole = Window.partitionBy(*COUNTY)
+    sizes = {"n_train": F.count_if(~F.col("is_test")).over(whole), "n_test": F.count_if("is_test").over(whole)}
+    scored = linear.linear_predict(split.withColumns(sizes).where(F.col("is_test")), models, COUNTY)
+    return evaluate.mse(scored, [*COUNTY, "n_train", "n_test"])
 
 
 def named_county_totals(current: DataFrame, county: str = "Marlow") -> DataFrame:

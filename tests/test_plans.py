@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from panelcast.models import arima, lstm
 from panelcast.models.lstm_net import LSTMConfig
-from panelcast.operators import panel
-from panelcast.plans import county
+from panelcast.operators import panel, reports
+from panelcast.plans import county, linear_trend
 from panelcast.plans.backtest_jobs import rolling_backtest
 from panelcast.plans.inputs import COUNTY, county_series
 
@@ -54,3 +54,17 @@ def test_series_jobs_shuffle_the_feed_once(spark, sf):
 def test_daily_calendar_needs_no_join(spark):
     p = spark.createDataFrame([], "k string, ds date, y double")
     assert "Join" not in _plan(panel.densify(p, ["k"], None, "daily"))
+
+
+def test_backtest_tasks_follow_the_rows(spark):
+    p = spark.range(1_700_000).selectExpr("cast(id as string) AS k", "date_add(date'2021-01-01', cast(id % 300 as int)) AS ds", "0D AS y")
+    assert "17), REPARTITION_BY_NUM" in _plan(rolling_backtest(p, ["k"]))
+
+
+def test_holdout_error_reads_the_series_twice(spark, sf):
+    assert _plan(linear_trend.county_linear_holdout_mse(spark, sf)).count("FileScan parquet") == 2
+
+
+def test_series_tasks_follow_the_rows(spark):
+    feed = spark.range(1_700_000).selectExpr("'P' AS province", "cast(id as string) AS county")
+    assert reports.by_series(feed).rdd.getNumPartitions() == 17
