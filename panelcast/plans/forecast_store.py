@@ -34,7 +34,12 @@ def create_forecasts(reports_table: str, forecast_table: str, base: DataFrame) -
     """Store the current version of ``base`` and the forecasts of its series."""
     reports.create_report_table(reports_table, base)
     current = reports.read_report_table(base.sparkSession, reports_table)
-    store.write_partitions(_with_part(daily_forecasts(current)), forecast_table, "_part")
+    _write_forecasts(daily_forecasts(reports.by_series(current)), forecast_table)
+
+
+def _write_forecasts(forecasts: DataFrame, forecast_table: str) -> None:
+    """Replace the parts that ``forecasts`` has rows of, each written by one task."""
+    store.write_partitions(_with_part(forecasts).repartition("_part"), forecast_table, "_part")
 
 
 def read_forecasts(spark: SparkSession, forecast_table: str) -> DataFrame:
@@ -66,9 +71,10 @@ def refresh_forecasts(reports_table: str, forecast_table: str, batch: DataFrame)
     if parts:
         merged = reports.merge_reports(current.join(changed, COUNTY, "left_semi"), batch.join(changed, COUNTY, "left_semi"))
         # A series without a forecast keeps one empty row, so that its part is always rewritten.
+        merged = reports.by_series(merged, panel.task_count(current))  # as many at most
         refitted = changed.join(daily_forecasts(merged), COUNTY, "left")
         stored = store.read_partitions(spark, forecast_table, "_part", SCHEMA, parts)
         kept = stored.join(changed, COUNTY, "left_anti")
-        store.write_partitions(_with_part(kept.unionByName(refitted)), forecast_table, "_part")
+        _write_forecasts(kept.unionByName(refitted), forecast_table)
     reports.merge_into_table(reports_table, batch)
     return changed

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from panelcast.plans import forecast_store
 from panelcast.sources import store
 
 
@@ -29,3 +30,10 @@ def test_partitioned_table_rewrites_only_given_partitions(spark):
     rows = sorted(r["k"] for r in store.read_partitions(spark, path, "m", "k int").collect())
     assert rows == [1, 3]
     assert store.read_partitions(spark, os.path.join(path, "none"), "m", "k int").count() == 0
+
+
+def test_forecasts_of_a_part_are_in_one_file(spark, tmp_path):
+    names = spark.range(300).selectExpr("'P' AS province", "cast(id as string) AS county", "1 AS step", "current_date() AS ds", "0D AS yhat")
+    forecast_store._write_forecasts(names.repartition(4), str(tmp_path / "forecasts"))
+    files = [str(f.parent) for f in (tmp_path / "forecasts").glob("v*/_part=*/*.parquet")]
+    assert len(files) == len(set(files)) > 32
