@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models import arima, linear
-from panelcast.operators import evaluate, features
+from panelcast.operators import evaluate, features, panel
 from panelcast.plans.inputs import COUNTY, county_series
 from panelcast.sources.tables import fresh_path, read_table
 
@@ -54,11 +54,11 @@ def _scored(series: DataFrame, keys: list[str], first: str, last: str) -> DataFr
 
     These days lie in the first half of the month, as a slice ends with the last report before it.
     They are joined to the models, one row per month. Series are shuffled before they are cut into
-    slices, which overlap, and into a fixed number of parts, as the slices take more room.
+    slices, which overlap, and into small parts, as the slices take more room.
     """
     by = [*keys, "cutoff"]
-    parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    series = series.select(*keys, "ds", "y").repartition(parts, *keys)
+    series = series.select(*keys, "ds", "y")
+    series = series.repartition(panel.task_count(series), *keys)
     ahead = series.where(F.dayofmonth("ds") <= HORIZON).groupBy(*keys, F.trunc("ds", "month").alias("cutoff"))
     reported = ahead.agg(F.map_from_entries(F.collect_list(F.struct("ds", "y"))).alias("reported"))
     models = _models(evaluate.monthly_slices(series, SLICE_DAYS, first, last), by).join(reported, by)
