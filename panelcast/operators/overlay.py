@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.labels import series_label
-from panelcast.operators.panel import _keys
+from panelcast.operators.panel import _keys, task_count
 
 OVERLAY_KINDS = ("actual", "fit", "forecast")
+REQUESTS_PER_GROUP = 250
+REQUESTS_PER_TASK = 5_000
 
 
 def overlay_series(key: str | list[str], name=None, **lines: tuple[DataFrame, str]) -> DataFrame:
@@ -65,15 +67,24 @@ def match_names(requests: DataFrame, names: DataFrame, key: str) -> DataFrame:
     return exact.unionByName(loose.withColumn("normalised", F.lit(True)))
 
 
-def answers(requests: DataFrame, overlay: DataFrame, key: str, request_id: str = "request_id", salts: int = 16) -> DataFrame:
+def answers(requests: DataFrame, overlay: DataFrame, key: str, request_id: str = "request_id") -> DataFrame:
     """Each request with all overlay rows of the series that it names.
 
-    Most requests may name one series. Its rows are dealt ``salts`` times, each time for a part
-    of the requests, so that no task gives most of the answers.
+    There are many times more answers than requests. They come in groups of requests for one
+    series, with each overlay row once for the whole group: in this order they take a small part of
+    the space in a file that answers request by request take. As most requests may name one series,
+    the groups are what is dealt into tasks.
     """
-    dealt = overlay.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salt = F.pmod(F.xxhash64(request_id), F.lit(salts)).cast("int")
-    return requests.withColumn("_salt", salt).join(dealt, [key, "_salt"]).drop("_salt")
+    groups = requests.groupBy(key).agg(F.ceil(F.count("*") / REQUESTS_PER_GROUP).alias("_groups"))
+    group = F.pmod(F.xxhash64(request_id), F.col("_groups")).alias("_group")
+    asked = F.struct(*[c for c in requests.columns if c != key])
+    grouped = requests.join(groups, key).groupBy(key, group).agg(F.collect_list(asked).alias("_asked"))
+    numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_groups") - 1))
+    dealt = overlay.join(groups, key).withColumn("_group", numbers).drop("_groups")
+    dealt = dealt.repartition(task_count(requests, REQUESTS_PER_TASK), key, "_group")
+    # A merge join goes through the overlay rows one by one, so a task never holds more than one row's answers.
+    both = dealt.join(grouped.hint("merge"), [key, "_group"])
+    return both.select(key, F.inline("_asked"), *[c for c in overlay.columns if c != key])
 
 
 def lookup_series(overlay: DataFrame, keys, names=None, kinds=OVERLAY_KINDS) -> DataFrame:

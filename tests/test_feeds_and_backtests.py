@@ -35,6 +35,14 @@ def test_requests_for_one_series_are_spread(spark):
     assert max(r["count"] for r in tasks) < 1000
 
 
+def test_answers_repeat_an_overlay_row_for_many_requests(spark):
+    requests = spark.createDataFrame([(i, "a") for i in range(2000)], "request_id long, state string")
+    lines = spark.createDataFrame([("a", v) for v in range(20)], "state string, value int")
+    got = overlay.answers(requests, lines, "state").collect()
+    assert len(got) == len({*got}) == 40_000
+    assert sum(a.value != b.value for a, b in zip(got, got[1:])) < 400
+
+
 def test_texts_survive_csv(spark, tmp_path):
     texts = [None, "", " a ", 'q"x",\\', "two\nlines", "#c", "é", "\\", '"', '""', "\t"]
     df = spark.createDataFrame([*enumerate(texts)], "i int, t string")
